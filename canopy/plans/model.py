@@ -182,3 +182,18 @@ def cv_grid_search(
     return spark.createDataFrame(
         rows, "num_trees int, max_depth int, mean_accuracy double, std_accuracy double, best boolean"
     )
+
+
+SCALE_Z_SQL = """
+with tiles as (
+  select distinct tile_id from tile_files
+  where path like '%.parquet' and split_part(path, '/', -2) = 'train' and tile_id is not null
+), v as (
+  select p.tile_id, p.GpsTime, cast(case when len(p.xyz) >= 3 then p.xyz[3] end as double) as z_raw
+  from lidar_points p join tiles t on p.tile_id = t.tile_id
+  where p.Intensity is not null and p.Red is not null and p.Green is not null and p.Blue is not null
+    and p.Infrared is not null
+), valid as (select * from v where z_raw is not null and not isnan(z_raw)),
+s as (select stddev_samp(z_raw) as s from valid)
+select tile_id, GpsTime, z_raw, case when coalesce(s, 0) <> 0 then z_raw / s else 0.0 end as z from valid, s
+"""

@@ -11,10 +11,10 @@ state in the checkpoint folder, and writes its result table from
   partition, overwritten on replay, so a batch is never added twice.
 
 The file source records the files it has read in the checkpoint, so a
-restart neither reads a file again nor skips one.  ``run_*`` functions drive
-a query until all present files are processed (``availableNow``) and return
-the result table; in production the same query runs with a processing-time
-trigger.
+restart neither reads a file again nor skips one.  The ``stream_*`` jobs
+drive a query until all present files are processed (``availableNow``) and
+return the result table; in production the same query runs with a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import broadcast_if_small
-from canopy.operators.events import STAGE_COMPLETED, TASK_END, millis_between
+from canopy.operators.events import EVENT_LOG_STAGE_METRICS_SQL, STAGE_COMPLETED, TASK_END, millis_between
 from canopy.operators.words import words
-from canopy.plans.records import RUN_COLUMNS, bad_record_reason, run_id
 from canopy.operators.runs import not_mirror
+from canopy.plans.records import RUN_COLUMNS, RUN_RECORD_INGEST_SQL, bad_record_reason, run_id
 from canopy.session import output_path, scratch_path
 from canopy.sources import files as files_source
 from canopy.sources import tables
@@ -205,3 +205,12 @@ from (select distinct * from listener_events)
 where event = 'SparkListenerTaskEnd' and finish_time is not null
 group by all
 """
+
+STREAM_STAGE_METRICS_SQL = f"""
+select app_id, numStages, numTasks, elapsedTime, stageDuration, executorRunTime, recordsRead, shuffleBytesWritten
+from ({EVENT_LOG_STAGE_METRICS_SQL})
+"""
+
+STREAM_RUN_RECORDS_SQL = f"""
+select {", ".join(STREAM_RUN_COLUMNS)} from ({RUN_RECORD_INGEST_SQL})
+"""
