@@ -2,9 +2,16 @@
 
 Pipeline stages, in order: height to a one-value vector, variance scaling of
 that vector without centering, assembly of the seven model inputs (scaled
-height, intensity, four bands, vegetation index), random forest.  Both
-assemblers skip rows with a null or NaN input, so invalid points never reach
-the forest.  The fit makes several passes over the training rows, so the
+height, intensity, four bands, vegetation index), label indexing, random
+forest.  Both assemblers skip rows with a null or NaN input, so invalid
+points never reach the forest.
+
+Class codes are sparse (up to 66 while about a dozen occur), and the forest
+keeps one histogram slot per class at every candidate split, so labels are
+indexed to 0..K-1 before the forest and predictions mapped back to codes.
+Splits do not depend on what the classes are called, so the model is the
+same; the per-level statistics the fit shuffles shrink by the code range
+over K.  The fit makes several passes over the training rows, so the
 prepared training frame is persisted (memory and disk; a lost block is
 recomputed from its lineage) for the duration of the fit.
 """
@@ -15,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +50,27 @@ def feature_stages() -> list:
     ]
 
 
+LABEL_INDEX = "label_index"
+INDEX_PREDICTION = "label_prediction"
+
+
 def forest_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> Pipeline:
+    indexer = StringIndexer(
+        inputCol="label", outputCol=LABEL_INDEX, stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed
+        labelCol=LABEL_INDEX, featuresCol="features", predictionCol=INDEX_PREDICTION,
+        numTrees=trees, maxDepth=depth, seed=seed,
     )
-    return Pipeline(stages=[*feature_stages(), forest])
+    return Pipeline(stages=[*feature_stages(), indexer, forest])
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Score rows with a fitted forest pipeline; ``prediction`` is the class code as a double."""
+    labels = model.stages[-2].labels
+    decode = IndexToString(inputCol=INDEX_PREDICTION, outputCol="_predicted_code", labels=labels)
+    scored = decode.transform(model.transform(rows))
+    return scored.withColumn("prediction", F.col("_predicted_code").cast("double")).drop("_predicted_code")
 
 
 def labelled(points: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -57,8 +80,18 @@ def labelled(points: DataFrame, keep: list[str] = ()) -> DataFrame:
     ).withColumn("code", F.col("label")).withColumn("label", F.col("label").cast("double"))
 
 
-def fit_forest(train: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> PipelineModel:
-    """Fit the pipeline on prepared training points, persisting them for the passes of the fit."""
+def fit_forest(
+    train: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED, persist: bool = True
+) -> PipelineModel:
+    """Fit the pipeline on prepared training points, persisting them for the passes of the fit.
+
+    Only rows whose seven inputs are all valid are fitted on, so the height
+    scaler sees exactly the rows the forest does.  Pass ``persist=False`` when
+    the caller has already persisted the rows.
+    """
+    train = valid(train)
+    if not persist:
+        return forest_pipeline(trees, depth, seed).fit(train)
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(trees, depth, seed).fit(cached)
@@ -102,7 +135,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("split") == "train")
     pts = tables.points(spark, folder, ["tile_id", *TRAINING_COLUMNS])
-    train = labelled(files_source.points_in_splits(pts, files))
+    train = valid(labelled(files_source.points_in_splits(pts, files)))
     model = Pipeline(stages=feature_stages()).fit(train)
     return model.transform(train).select(vector_to_array("features").alias("features"), "label")
 
@@ -113,7 +146,7 @@ def train_predict(
     """Fit the forest on the sampled train split and predict the valid sampled test points."""
     rows = sampled_rows(spark, folder, fraction)
     model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
-    scored = model.transform(rows.where(F.col("split") == "test"))
+    scored = predict(model, rows.where(F.col("split") == "test"))
     return scored.select("tile_id", "GpsTime", F.col("code").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -137,7 +170,7 @@ def batch_scoring(
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("split") == split)
     pts = tables.points(spark, folder, [*ID_COLUMNS, *TRAINING_COLUMNS])
     rows = labelled(files_source.points_in_splits(pts, files), ["split", *ID_COLUMNS])
-    scored = model.transform(rows).select(
+    scored = predict(model, rows).select(
         "split", *ID_COLUMNS, F.col("code").alias("label"), F.col("prediction").cast("int").alias("prediction")
     )
     path = output_path(spark, out_dir, "predictions")
@@ -161,11 +194,13 @@ def cv_grid_search(
     fits run at once.  One row per pair with mean and spread of the fold
     accuracies and whether it was chosen.
     """
-    train = sampled_rows(spark, folder, fraction).where(F.col("split") == "train")
+    train = valid(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"))
     pipeline = forest_pipeline(seed=seed)
     forest = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+    evaluator = MulticlassClassificationEvaluator(
+        labelCol=LABEL_INDEX, predictionCol=INDEX_PREDICTION, metricName="accuracy"
+    )
     cv = CrossValidator(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism
     )

@@ -15,13 +15,14 @@ import logging
 import os
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.names import run_name
 from canopy.operators.runs import SWEEP_EXECUTORS, SWEEP_FRACTIONS, SWEEP_MEMORY_GB
 from canopy.operators.splits import EmptySplitError
-from canopy.plans.model import DEPTH, SEED, TREES, sampled_rows, accuracy_by_split, fit_forest
+from canopy.plans.model import DEPTH, SEED, TREES, accuracy_by_split, fit_forest, predict, sampled_rows
 from canopy.session import output_path
 from canopy.sources import files as files_source
 from canopy.sources.records import BASE_FIELDS
@@ -64,21 +65,26 @@ def run_training(
     """Run the whole job once and return its run record (also written as ``<run name>.json``)."""
     f = files_source.check_fraction(fraction)
     start = time.time()
-    rows = sampled_rows(spark, folder, f)
-    counts = {r["split"]: r["rows"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    empty = [s for s in files_source.SPLITS if counts.get(s, 0) == 0]
-    if empty:
-        raise EmptySplitError(f"no points loaded at fraction {f} for split(s): {', '.join(empty)}")
-
-    train = rows.where(F.col("split") == "train")
-    num_partitions = train.rdd.getNumPartitions()
-    fit_start = time.time()
-    model = fit_forest(train, trees, depth, seed)
-    training_time = time.time() - fit_start
-
-    scored = model.transform(rows.where(F.col("split").isin("val", "test")))
-    accuracy = {r["split"]: r["accuracy"] for r in accuracy_by_split(scored).collect()}
-    total_time = time.time() - start
+    # The sample is read once: the split counts fill the cache, the fit and
+    # the scoring of val and test read from it.
+    rows = sampled_rows(spark, folder, f).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["split"]: r["rows"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
+        empty = [s for s in files_source.SPLITS if counts.get(s, 0) == 0]
+        if empty:
+            raise EmptySplitError(f"no points loaded at fraction {f} for split(s): {', '.join(empty)}")
+
+        train = rows.where(F.col("split") == "train")
+        num_partitions = train.rdd.getNumPartitions()
+        fit_start = time.time()
+        model = fit_forest(train, trees, depth, seed, persist=False)
+        training_time = time.time() - fit_start
+
+        scored = predict(model, rows.where(F.col("split").isin("val", "test")))
+        accuracy = {r["split"]: r["accuracy"] for r in accuracy_by_split(scored).collect()}
+        total_time = time.time() - start
+    finally:
+        rows.unpersist()
 
     name = run_name(memory_gb, executors, f)
     record = {
