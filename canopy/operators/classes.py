@@ -1,14 +1,14 @@
 """Class-level summaries: class shares per split and sample, feature profiles, histograms.
 
 Shares are computed from one grouped aggregate per query; the per-split
-totals come from a second aggregate of that small result, never from a
-window over raw points.  Per-tile ground levels are one row per tile and
+totals are a window over that aggregate, which has at most one row per class
+(or bin) and split, never a window over raw points.  Per-tile ground levels are one row per tile and
 are joined back to points with a size-checked broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import broadcast_if_small
@@ -37,13 +37,13 @@ def class_share(spark: SparkSession, folder: str, fraction: float = 0.1) -> Data
         .groupBy("split", F.col("Classification").alias("label"))
         .agg(F.sum("_kept").alias("sample_rows"), F.count(F.lit(1)).alias("all_rows"))
     )
-    totals = per_class.groupBy("split").agg(
-        F.sum("sample_rows").alias("_sampled"), F.sum("all_rows").alias("_all")
+    in_split = Window.partitionBy("split")
+    totals = per_class.withColumn("_sampled", F.sum("sample_rows").over(in_split)).withColumn(
+        "_all", F.sum("all_rows").over(in_split)
     )
     names = tables.class_codes(spark, folder).select(F.col("code").alias("label"), "name")
     return (
-        per_class.join(totals, "split")
-        .join(broadcast_if_small(names, CLASS_TABLE_ROWS), "label", "left")
+        totals.join(broadcast_if_small(names, CLASS_TABLE_ROWS), "label", "left")
         .select(
             "split",
             "label",
@@ -72,8 +72,8 @@ def class_family_share(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("split", "family")
         .agg(F.sum("_n").alias("rows"))
     )
-    totals = per_family.groupBy("split").agg(F.sum("rows").alias("_all"))
-    return per_family.join(totals, "split").select("split", "family", "rows", _ratio("rows", "_all").alias("share"))
+    totals = per_family.withColumn("_all", F.sum("rows").over(Window.partitionBy("split")))
+    return totals.select("split", "family", "rows", _ratio("rows", "_all").alias("share"))
 
 
 def with_height_above_ground(valid_points: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def ndvi_by_class(spark: SparkSession, folder: str) -> DataFrame:
         F.col("Classification").alias("label"), F.least(raw_bin, F.lit(9)).alias("bin")
     )
     counts = binned.groupBy("label", "bin").agg(F.count(F.lit(1)).alias("points"))
-    totals = counts.groupBy("label").agg(F.sum("points").alias("_all"))
-    return counts.join(totals, "label").select("label", "bin", "points", _ratio("points", "_all").alias("share"))
+    totals = counts.withColumn("_all", F.sum("points").over(Window.partitionBy("label")))
+    return totals.select("label", "bin", "points", _ratio("points", "_all").alias("share"))
 
 
 def split_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import broadcast_if_small
@@ -92,12 +92,12 @@ def invalid_row_report(spark: SparkSession, folder: str, quarantine_dir: str | N
     dropped.write.mode("overwrite").partitionBy("split").parquet(
         output_path(spark, quarantine_dir, "invalid_points")
     )
+    # At most six rows per split (kept rows and five reasons), so the split
+    # total is a window over the aggregate.
     per_reason = tagged.groupBy("split", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_reason.groupBy("split").agg(F.sum("rows").alias("_all"))
-    return (
-        per_reason.where(F.col("reason").isNotNull())
-        .join(totals, "split")
-        .select("split", "reason", "rows", (F.col("rows") / F.col("_all")).alias("share"))
+    totals = per_reason.withColumn("_all", F.sum("rows").over(Window.partitionBy("split")))
+    return totals.where(F.col("reason").isNotNull()).select(
+        "split", "reason", "rows", (F.col("rows") / F.col("_all")).alias("share")
     )
 
 
