@@ -12,6 +12,10 @@ may hold a third of all rows.  Instead:
    bounded by the slice size;
 4. add the total of the earlier slices of the same group, from a small table
    with one row per (slice, group) piece.
+
+When the caller gives ``small`` and a bounded count proves the input has at
+most that many rows, no group can be larger than the bound, and a plain
+window is used instead (fewer jobs for small tables such as file listings).
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from canopy.session import materialize
 
 # Row bound under which a derived lookup table may be broadcast.
 BROADCAST_ROWS = 1_000_000
+# Row bound under which an ordered running total may use a single window.
+WINDOW_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -58,17 +64,23 @@ def running_total(
     value: Column | None = None,
     group: Sequence[str] = (),
     out: str = "position",
+    small: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within ``group`` in ``order``.
 
     With ``value`` left out the result is the 1-based position of each row.
     ``order`` holds sort expressions (``F.col("x").desc()`` and so on); ties
-    should be broken by the caller when positions must be unique.
+    should be broken by the caller when positions must be unique.  ``small``
+    is a row bound under which a plain window is used; pass it only where the
+    input is cheap to count.
     """
     spark = df.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     keyed = df.withColumn("_value", (value if value is not None else F.lit(1)).cast("long"))
+    if small is not None and df.limit(small + 1).count() <= small:
+        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.withColumn(out, F.sum("_value").over(whole)).drop("_value")
     tagged = keyed.repartitionByRange(slices, *[F.col(g) for g in group], *order).withColumn(
         "_slice", F.spark_partition_id()
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.names import parsed_run_name, run_name
-from canopy.functions.plan import broadcast_if_small, null_safe_join, running_total
+from canopy.functions.plan import WINDOW_ROWS, broadcast_if_small, null_safe_join, running_total
 from canopy.operators.events import STAGE_METRICS, TASK_END, lines_of
 from canopy.sources import tables
 
@@ -199,7 +199,7 @@ def time_by_executors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("experiment").asc(), F.col("sample_fraction").asc(),
         F.col("num_executors").desc(), F.col("record_path").asc(),
     ]
-    ranked = running_total(runs, order, out="rank")
+    ranked = running_total(runs, order, out="rank", small=WINDOW_ROWS)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "experiment", "sample_fraction", "num_executors", "num_trees",
         "training_min", "total_min", "record_path",

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import broadcast_if_small, running_total
+from canopy.functions.plan import WINDOW_ROWS, broadcast_if_small, running_total
 from canopy.sources import tables
 
 SPLITS = ("train", "val", "test")
@@ -50,7 +50,7 @@ def data_files(listing: DataFrame) -> DataFrame:
 def ranked_files(listing: DataFrame) -> DataFrame:
     """Data files with ``rank`` (1-based, binary path order within the split) and ``n_files``."""
     files = data_files(listing)
-    ranked = running_total(files, [F.col("path")], group=["split"], out="rank")
+    ranked = running_total(files, [F.col("path")], group=["split"], out="rank", small=WINDOW_ROWS)
     counts = files.groupBy("split").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     # At most three rows, one per split folder.
     return ranked.withColumn("rank", F.col("rank").cast("int")).join(F.broadcast(counts), "split")

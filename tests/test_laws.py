@@ -146,3 +146,13 @@ def test_empty_split_fails_after_the_report(spark, tmp_path):
         splits.sample_validation(spark, str(tmp_path / "tables"), 1.0, str(tmp_path / "report"))
     report = {r.split: r.empty for r in spark.read.parquet(str(tmp_path / "report" / "sample_report")).collect()}
     assert report == {"train": False, "val": True, "test": False}
+
+
+def test_running_total_window_path_equals_sliced_path(spark):
+    rng = random.Random(11)
+    # Made-up rows with a hot group and ties broken by a unique key.
+    rows = [(("hot" if rng.random() < 0.8 else "cold"), i, rng.randint(0, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    sliced = running_total(df, [F.col("k")], F.col("v"), group=["g"], out="run")
+    windowed = running_total(df, [F.col("k")], F.col("v"), group=["g"], out="run", small=1000)
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, windowed.collect()))
