@@ -232,3 +232,57 @@ with tiles as (
 s as (select stddev_samp(z_raw) as s from valid)
 select tile_id, GpsTime, z_raw, case when coalesce(s, 0) <> 0 then z_raw / s else 0.0 end as z from valid, s
 """
+
+
+def scored_sample(
+    spark: SparkSession, folder: str, fraction: float = 0.1, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+) -> DataFrame:
+    """Fit on the sampled train split and score the valid sampled val and test points."""
+    rows = sampled_rows(spark, folder, fraction)
+    model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
+    return predict(model, rows.where(F.col("split").isin("val", "test")))
+
+
+def confusion_matrix(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """Scored points per split, true class and predicted class, to see which classes are confused."""
+    scored = scored_sample(spark, folder, fraction)
+    return scored.groupBy(
+        "split", F.col("code").alias("label"), F.col("prediction").cast("int").alias("prediction")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def class_metrics(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """Per split and class: support, predictions, hits, recall, precision and F1 of the forest.
+
+    Built from the confusion matrix, which has at most one row per split and
+    pair of classes, so the per-class totals are aggregates of a small table.
+    """
+    matrix = confusion_matrix(spark, folder, fraction)
+    truth = matrix.groupBy("split", "label").agg(
+        F.sum("rows").alias("support"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))).alias("hits")
+    )
+    guessed = matrix.groupBy("split", F.col("prediction").alias("label")).agg(F.sum("rows").alias("predicted"))
+    joined = truth.join(guessed, ["split", "label"], "full")
+    hits = F.coalesce(F.col("hits"), F.lit(0))
+    support = F.coalesce(F.col("support"), F.lit(0))
+    predicted = F.coalesce(F.col("predicted"), F.lit(0))
+    recall = F.when(support > 0, hits / support)
+    precision = F.when(predicted > 0, hits / predicted)
+    out = joined.select(
+        "split", "label", support.cast("long").alias("support"), predicted.cast("long").alias("predicted"),
+        hits.cast("long").alias("hits"), recall.alias("recall"), precision.alias("precision"),
+    )
+    f1 = F.when(
+        (F.col("recall") + F.col("precision")) > 0,
+        2 * F.col("recall") * F.col("precision") / (F.col("recall") + F.col("precision")),
+    )
+    return out.withColumn("f1", f1)
+
+
+def feature_importance(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """Impurity-based importance of each model input in the forest fitted on the sampled train split."""
+    rows = sampled_rows(spark, folder, fraction)
+    fitted = fit_forest(rows.where(F.col("split") == "train"))
+    importances = fitted.stages[-1].featureImportances.toArray()
+    data = [(name, float(importances[i])) for i, name in enumerate(["z", *FEATURE_INPUTS[1:]])]
+    return spark.createDataFrame(data, "feature string, importance double")

@@ -104,3 +104,23 @@ def test_small_grid_search_reports_every_pair(spark, folder):
     assert {(r.num_trees, r.max_depth) for r in rows} == {(5, 3), (5, 5), (10, 3), (10, 5)}
     assert sum(r.best for r in rows) == 1
     assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+
+
+def test_confusion_matrix_and_class_metrics_agree(spark, folder):
+    matrix = model.confusion_matrix(spark, folder).collect()
+    scored = model.scored_sample(spark, folder).groupBy("split").count().collect()
+    assert {s.split: s["count"] for s in scored} == {
+        s: sum(r.rows for r in matrix if r.split == s) for s in {r.split for r in matrix}
+    }
+    metrics = model.class_metrics(spark, folder).collect()
+    for split in {r.split for r in matrix}:
+        hits = sum(r.rows for r in matrix if r.split == split and r.label == r.prediction)
+        assert sum(m.hits for m in metrics if m.split == split) == hits
+        assert sum(m.support for m in metrics if m.split == split) == sum(m.predicted for m in metrics if m.split == split)
+    assert all(m.f1 is None or 0 <= m.f1 <= 1 for m in metrics)
+
+
+def test_feature_importances_sum_to_one(spark, folder):
+    rows = model.feature_importance(spark, folder).collect()
+    assert [r.feature for r in rows] == ["z", "Intensity", "Red", "Green", "Blue", "Infrared", "ndvi"]
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
