@@ -22,15 +22,15 @@ def tile_point_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = tables.points(spark, folder, ["tile_id"]).groupBy("tile_id").agg(F.count(F.lit(1)).alias("_n"))
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("tile_id").isNotNull())
     joined = counts.join(files.select("tile_id", "split", "path"), "tile_id", "full")
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return joined.crossJoin(F.broadcast(total)).select(
+    # One number, computed by a grouped aggregate and used as a literal.
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    points = F.coalesce(F.col("_n"), F.lit(0))
+    return joined.select(
         "tile_id",
         "split",
         "path",
-        F.coalesce(F.col("_n"), F.lit(0)).alias("points"),
-        F.when(F.col("_total") > 0, F.coalesce(F.col("_n"), F.lit(0)) / F.col("_total"))
-        .otherwise(F.lit(0.0))
-        .alias("share"),
+        points.alias("points"),
+        (points / F.lit(total) if total > 0 else F.lit(0.0)).alias("share"),
     )
 
 

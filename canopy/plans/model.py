@@ -116,15 +116,15 @@ def sampled_rows(spark: SparkSession, folder: str, fraction: float) -> DataFrame
 def scale_z(spark: SparkSession, folder: str) -> DataFrame:
     """Height divided by its sample standard deviation over the valid points of the whole train split.
 
-    The deviation is one global aggregate (one row, broadcast); z is 0.0 when
-    it is zero or undefined, as the scaler does.
+    The deviation is one global aggregate, read back as a single number;
+    z is 0.0 when it is zero or undefined, as the scaler does.
     """
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("split") == "train")
     pts = tables.points(spark, folder, ["tile_id", "GpsTime", *TRAINING_COLUMNS])
     rows = valid(files_source.points_in_splits(pts, files).select("tile_id", "GpsTime", *prepared_columns()))
-    s = rows.agg(F.stddev_samp("z_raw").alias("_s"))
-    z = F.when(F.coalesce(F.col("_s"), F.lit(0.0)) != 0, F.col("z_raw") / F.col("_s")).otherwise(F.lit(0.0))
-    return rows.crossJoin(F.broadcast(s)).select("tile_id", "GpsTime", "z_raw", z.alias("z"))
+    s = rows.agg(F.stddev_samp("z_raw")).first()[0]
+    z = F.col("z_raw") / F.lit(s) if s else F.lit(0.0)
+    return rows.select("tile_id", "GpsTime", "z_raw", z.alias("z"))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
