@@ -116,3 +116,42 @@ with files as (
 )
 select split, path, tile_id, rank, k from ranked where rank <= k
 """
+
+
+def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Listing of every file under ``root`` (recursively) in the shape of the listing table.
+
+    Spark's ``binaryFile`` source lists the files; the content column is never
+    selected, so no file is read.  ``tile_id`` is null: with a real folder the
+    file itself is the sampling unit.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(root)
+    )
+    return listed.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(None).cast("bigint").alias("tile_id"),
+        "path",
+        "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    )
+
+
+def read_sample(spark: SparkSession, root: str, fraction: float, columns: list[str] | None = None) -> DataFrame:
+    """Rows of the files chosen by the file sample of the folders under ``root``, with their ``split``.
+
+    Only the chosen files are read: their paths (one per file, as any file
+    scan plans them) are handed to the parquet reader.  Raises ``ValueError``
+    when no split folder holds a data file.
+    """
+    kept = sampled_files(list_folder(spark, root, "*" + DATA_SUFFIX), fraction)
+    paths = [r["path"] for r in kept.select("path").collect()]
+    if not paths:
+        raise ValueError(f"no data files in train, val or test folders under {root}")
+    rows = spark.read.parquet(*paths)
+    if columns:
+        rows = rows.select(*columns)
+    return rows.withColumn("split", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
