@@ -70,6 +70,19 @@ def millis_between(start: str, end: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {end}) div 1000")
 
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def epoch_micros(ts: str) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock timestamp column, independent of the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})")
+
+
+def from_epoch_micros(micros: str) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01."""
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Log lines with exact repeats removed (rows equal in every column are one line)."""
     return lines.dropDuplicates()
@@ -195,6 +208,33 @@ def straggler_tasks(spark: SparkSession, folder: str, k: float = 5.0) -> DataFra
     )
 
 
+def stage_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage attempt: the slowest task against the exact median task, and where it ran.
+
+    ``skew`` is the slowest run time over the median (null when the median is
+    0); the slowest task is the one with the longest run time, the lowest
+    task id among equals.  All figures come from one grouped aggregate with
+    map-side partial aggregation, so a stage with millions of tasks is never
+    gathered in one task.
+    """
+    keys = ["app_id", "stage_id", "stage_attempt"]
+    run = F.col("task_metrics.executor_run_time")
+    tasks = _measured_tasks(lines_of(spark, folder)).where(run.isNotNull()).withColumn("run_ms", run)
+    slowest = F.struct(F.col("run_ms"), (-F.col("task_id")).alias("_first"))
+    per_stage = tasks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.percentile("run_ms", 0.5).alias("median_ms"),
+        F.max("run_ms").alias("max_ms"),
+        F.max_by("task_id", slowest).alias("slowest_task_id"),
+        F.max_by("executor_id", slowest).alias("slowest_executor"),
+    )
+    return per_stage.select(
+        *keys, "tasks", "median_ms", "max_ms",
+        F.when(F.col("median_ms") > 0, F.col("max_ms") / F.col("median_ms")).alias("skew"),
+        "slowest_task_id", "slowest_executor",
+    )
+
+
 def executor_load(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks, run time and GC time per application and executor, with the executor's share of run time."""
     per_exec = (
@@ -239,6 +279,92 @@ def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MINUTE_US = 60_000_000
+
+
+def executor_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy and idle time per application, executor and minute in which the executor ran a task.
+
+    A task runs over [launch, finish).  Each task is cut into its pieces
+    inside whole minutes, clipped to the application's window (start to end
+    line; the first launch and last finish where a line is missing).  Busy
+    time is the length of the union of the pieces in the minute, so two tasks
+    running side by side count once; idle time is the rest of the minute's
+    part of the window.  The union comes from a sweep: +1 at each piece
+    start, -1 at each end, summed per instant; an instant where the number
+    running rises from 0 opens a busy stretch and one where it falls to 0
+    closes it, so busy time is the sum of closing instants minus the sum of
+    opening ones.  The running count uses ``running_total``, so no executor's
+    instants are sorted in one task.  Minutes in which an executor ran no
+    task have no row.
+    """
+    lines = lines_of(spark, folder)
+    tasks = task_ends(lines).where(
+        F.col("launch_time").isNotNull() & F.col("finish_time").isNotNull() & (F.col("launch_time") < F.col("finish_time"))
+    )
+    windows = lines.groupBy("app_id").agg(
+        F.min(F.when(F.col("event") == APP_START, F.col("event_time"))).alias("_app_start"),
+        F.max(F.when(F.col("event") == APP_END, F.col("event_time"))).alias("_app_end"),
+        F.min(F.when(F.col("event") == TASK_END, F.col("launch_time"))).alias("_first_launch"),
+        F.max(F.when(F.col("event") == TASK_END, F.col("finish_time"))).alias("_last_finish"),
+    ).select(
+        "app_id",
+        epoch_micros("coalesce(_app_start, _first_launch)").alias("_w0"),
+        epoch_micros("coalesce(_app_end, _last_finish)").alias("_w1"),
+    )
+    bounded = null_safe_join(tasks.select("app_id", "executor_id", "task_id", "launch_time", "finish_time"),
+                             broadcast_if_small(windows), ["app_id"])
+    s0 = F.greatest(epoch_micros("launch_time"), F.col("_w0"))
+    s1 = F.least(epoch_micros("finish_time"), F.col("_w1"))
+    clipped = bounded.select("app_id", "executor_id", "_w0", "_w1", s0.alias("_s0"), s1.alias("_s1")).where(
+        F.col("_s0") < F.col("_s1")
+    )
+    first_minute = F.col("_s0") - F.pmod(F.col("_s0"), F.lit(MINUTE_US))
+    last_minute = (F.col("_s1") - 1) - F.pmod(F.col("_s1") - 1, F.lit(MINUTE_US))
+    pieces = clipped.select(
+        "app_id", "executor_id", "_w0", "_w1", "_s0", "_s1",
+        F.explode(F.sequence(first_minute, last_minute, F.lit(MINUTE_US))).alias("_m"),
+    ).select(
+        "app_id", "executor_id", "_m", "_w0", "_w1",
+        F.greatest("_s0", "_m").alias("_p0"),
+        F.least("_s1", F.col("_m") + MINUTE_US).alias("_p1"),
+    )
+    group = ["app_id", "executor_id", "_m"]
+    # +1 at a piece's start (which also counts the task), -1 at its end; the
+    # window bounds ride along, being constant within an application.
+    changes = pieces.select(*group, "_w0", "_w1", F.col("_p0").alias("_at"), F.lit(1).alias("_d"), F.lit(1).alias("_n"))
+    changes = changes.unionByName(
+        pieces.select(*group, "_w0", "_w1", F.col("_p1").alias("_at"), F.lit(-1).alias("_d"), F.lit(0).alias("_n"))
+    )
+    per_instant = changes.groupBy(*group, "_at").agg(
+        F.sum("_d").alias("_d"), F.sum("_n").alias("_n"), F.min("_w0").alias("_w0"), F.min("_w1").alias("_w1")
+    )
+    running = running_total(per_instant, [F.col("_at").asc()], F.col("_d"), group=group, out="_after")
+    before = F.col("_after") - F.col("_d")
+    # Instants are taken from the minute's start, so the sums stay small.
+    at = F.col("_at") - F.col("_m")
+    edge = (
+        F.when((before == 0) & (F.col("_after") > 0), -at)
+        .when((before > 0) & (F.col("_after") == 0), at)
+        .otherwise(F.lit(0))
+    )
+    per_minute = running.groupBy(*group).agg(
+        F.sum("_n").alias("tasks"),
+        F.sum(edge).alias("_busy_us"),
+        F.min("_w0").alias("_w0"),
+        F.min("_w1").alias("_w1"),
+    )
+    span_us = F.least(F.col("_m") + MINUTE_US, F.col("_w1")) - F.greatest(F.col("_m"), F.col("_w0"))
+    return per_minute.withColumn("_span_us", span_us).select(
+        "app_id", "executor_id",
+        from_epoch_micros("_m").alias("minute"),
+        F.col("tasks").cast("long").alias("tasks"),
+        F.expr("_busy_us div 1000").alias("busy_ms"),
+        F.expr("(_span_us - _busy_us) div 1000").alias("idle_ms"),
+        (F.col("_busy_us") / F.col("_span_us")).alias("busy_share"),
+    )
+
+
 def stage_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Stages completed in more than one attempt, with the time of attempts after the first."""
     stages = stage_completions(lines_of(spark, folder))
@@ -456,3 +582,49 @@ from {_DISTINCT} group by app_id"""
 
 _MEASURED = "event = 'SparkListenerTaskEnd' and task_metrics is not null"
 EVENT_LOG_STAGE_METRICS_SQL = _metrics_sql()
+
+STAGE_SKEW_SQL = f"""
+with t as (select app_id, stage_id, stage_attempt, task_id, executor_id, task_metrics.executor_run_time as run_ms
+           from {_DISTINCT} where {_MEASURED} and task_metrics.executor_run_time is not null),
+r as (select *, row_number() over (partition by app_id, stage_id, stage_attempt order by run_ms desc, task_id asc) as k
+      from t)
+select app_id, stage_id, stage_attempt, count(*) as tasks, quantile_cont(run_ms, 0.5) as median_ms,
+       max(run_ms) as max_ms,
+       case when quantile_cont(run_ms, 0.5) > 0 then max(run_ms) / quantile_cont(run_ms, 0.5) end as skew,
+       max(case when k = 1 then task_id end) as slowest_task_id,
+       max(case when k = 1 then executor_id end) as slowest_executor
+from r group by app_id, stage_id, stage_attempt
+"""
+
+EXECUTOR_TIMELINE_SQL = f"""
+with l as {_DISTINCT},
+w as (select app_id,
+        epoch_us(coalesce(min(case when event = 'SparkListenerApplicationStart' then event_time end),
+                          min(case when event = 'SparkListenerTaskEnd' then launch_time end))) as w0,
+        epoch_us(coalesce(max(case when event = 'SparkListenerApplicationEnd' then event_time end),
+                          max(case when event = 'SparkListenerTaskEnd' then finish_time end))) as w1
+      from l group by app_id),
+c as (select * from (
+        select l.app_id, l.executor_id, w.w0, w.w1,
+               greatest(epoch_us(l.launch_time), w.w0) as s0, least(epoch_us(l.finish_time), w.w1) as s1
+        from l join w on l.app_id is not distinct from w.app_id
+        where l.event = 'SparkListenerTaskEnd' and l.launch_time is not null and l.finish_time is not null
+          and l.launch_time < l.finish_time) where s0 < s1),
+m as (select *, unnest(generate_series(s0 - s0 % 60000000, (s1 - 1) - (s1 - 1) % 60000000, 60000000)) as mi from c),
+p as (select app_id, executor_id, w0, w1, mi, greatest(s0, mi) as a, least(s1, mi + 60000000) as b from m),
+e as (select app_id, executor_id, mi, ts, sum(d) as d from (
+        select app_id, executor_id, mi, a as ts, 1 as d from p
+        union all select app_id, executor_id, mi, b, -1 from p) group by all),
+r as (select *, sum(d) over (partition by app_id, executor_id, mi order by ts rows unbounded preceding) as after
+      from e),
+b as (select app_id, executor_id, mi,
+             sum(case when after - d = 0 and after > 0 then mi - ts
+                      when after - d > 0 and after = 0 then ts - mi else 0 end) as busy
+      from r group by all),
+n as (select app_id, executor_id, mi, count(*) as tasks, min(w0) as w0, min(w1) as w1 from p group by all)
+select n.app_id, n.executor_id, make_timestamp(n.mi) as minute, n.tasks, (b.busy // 1000)::bigint as busy_ms,
+       ((least(n.mi + 60000000, n.w1) - greatest(n.mi, n.w0) - b.busy) // 1000)::bigint as idle_ms,
+       b.busy / (least(n.mi + 60000000, n.w1) - greatest(n.mi, n.w0)) as busy_share
+from n join b on n.app_id is not distinct from b.app_id and n.executor_id is not distinct from b.executor_id
+  and n.mi = b.mi
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import null_safe_join
 from canopy.operators import events
 from conftest import check_against_sql, data_root, duck
 
@@ -16,6 +18,8 @@ CASES = [
     (events.app_durations, events.APP_DURATIONS_SQL),
     (events.task_end_summary, events.TASK_END_SUMMARY_SQL),
     (events.straggler_tasks, events.STRAGGLER_TASKS_SQL),
+    (events.stage_skew, events.STAGE_SKEW_SQL),
+    (events.executor_timeline, events.EXECUTOR_TIMELINE_SQL),
     (events.executor_load, events.EXECUTOR_LOAD_SQL),
     (events.peak_concurrency, events.PEAK_CONCURRENCY_SQL),
     (events.stage_retries, events.STAGE_RETRIES_SQL),
@@ -65,3 +69,65 @@ def test_totals_count_failed_tasks(spark):
     summary = events.task_end_summary(spark, folder)
     joined = totals.join(summary, "app_id").where(F.col("numTasks") != F.col("tasks"))
     assert joined.count() == 0
+
+
+def _merged_length(intervals):
+    total, end = 0, None
+    for a, b in sorted(intervals):
+        if end is None or a > end:
+            total += b - a
+            end = b
+        elif b > end:
+            total += b - end
+            end = b
+    return total
+
+
+def test_timeline_busy_time_is_the_union_of_task_intervals(spark):
+    """Busy time per executor and minute equals merged task intervals clipped to the minute."""
+    folder = os.path.join(data_root(), "odd")
+    minute = 60_000_000
+    windows = dict(duck(folder, """
+        select app_id, [epoch_us(coalesce(min(event_time) filter (where event = 'SparkListenerApplicationStart'),
+                                          min(launch_time))),
+                        epoch_us(coalesce(max(event_time) filter (where event = 'SparkListenerApplicationEnd'),
+                                          max(finish_time)))]
+        from (select distinct * from listener_events) group by app_id"""))
+    tasks = duck(folder, """
+        select distinct app_id, executor_id, task_id, epoch_us(launch_time), epoch_us(finish_time)
+        from (select distinct * from listener_events)
+        where event = 'SparkListenerTaskEnd' and launch_time < finish_time""")
+    pieces = {}
+    for app, executor, _, start, end in tasks:
+        w0, w1 = windows[app]
+        start, end = max(start, w0), min(end, w1)
+        m = start - start % minute
+        while m < end:
+            a, b = max(start, m), min(end, m + minute)
+            if a < b:
+                pieces.setdefault((app, executor, m), []).append((a, b))
+            m += minute
+    expected = {
+        key: (len(iv), _merged_length(iv) // 1000,
+              (min(key[2] + minute, windows[key[0]][1]) - max(key[2], windows[key[0]][0]) - _merged_length(iv)) // 1000)
+        for key, iv in pieces.items()
+    }
+    got = {}
+    for r in events.executor_timeline(spark, folder).collect():
+        m = int((r.minute - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+        got[(r.app_id, r.executor_id, m)] = (r.tasks, r.busy_ms, r.idle_ms)
+        assert 0.0 <= r.busy_share <= 1.0 and r.idle_ms >= 0
+    assert got == expected and len(got) > 0
+
+
+def test_stage_skew_names_the_slowest_task(spark):
+    folder = os.path.join(data_root(), "odd")
+    skew = events.stage_skew(spark, folder)
+    tasks = events.task_ends(events.lines_of(spark, folder)).select(
+        "app_id", "stage_id", "stage_attempt", F.col("task_id").alias("slowest_task_id"),
+        F.col("executor_id").alias("_executor"), F.col("task_metrics.executor_run_time").alias("max_ms"),
+    )
+    joined = null_safe_join(skew, tasks, ["app_id", "stage_id", "stage_attempt", "slowest_task_id", "max_ms"])
+    assert joined.count() == skew.count() > 0
+    assert joined.where(~F.col("_executor").eqNullSafe(F.col("slowest_executor"))).count() == 0
+    assert skew.where((F.col("median_ms") > 0) & (F.col("skew") < 1)).count() == 0
