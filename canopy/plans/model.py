@@ -13,7 +13,8 @@ Splits do not depend on what the classes are called, so the model is the
 same; the per-level statistics the fit shuffles shrink by the code range
 over K.  The fit makes several passes over the training rows, so the
 prepared training frame is persisted (memory and disk; a lost block is
-recomputed from its lineage) for the duration of the fit.
+recomputed from its lineage) for the duration of the fit, spread over at
+least as many partitions as the session has cores.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import spread_over_cores
 from canopy.functions.points import FEATURE_INPUTS, TRAINING_COLUMNS, prepared_columns
 from canopy.operators.points import valid
 from canopy.operators.splits import sample_points
@@ -92,7 +94,7 @@ def fit_forest(
     train = valid(train)
     if not persist:
         return forest_pipeline(trees, depth, seed).fit(train)
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_over_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(trees, depth, seed).fit(cached)
     finally:
@@ -204,7 +206,7 @@ def cv_grid_search(
     cv = CrossValidator(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism
     )
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_over_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = cv.fit(cached)
     finally:
