@@ -63,6 +63,10 @@ def inputs_valid() -> Column:
     return rule
 
 
+# Reasons a raw point is left out of feature assembly, in the order they are checked.
+DROP_REASONS = ["no_xyz", "short_xyz", "nan_z", "null_intensity", "null_band"]
+
+
 def drop_reason(xyz: str = "xyz") -> Column:
     """First reason a raw point is left out of feature assembly, null when it is kept.
 
@@ -73,10 +77,8 @@ def drop_reason(xyz: str = "xyz") -> Column:
     band_null = F.lit(False)
     for band in BANDS:
         band_null = band_null | F.col(band).isNull()
-    return (
-        F.when(arr.isNull(), F.lit("no_xyz"))
-        .when(F.size(arr) < 3, F.lit("short_xyz"))
-        .when(F.isnan(z), F.lit("nan_z"))
-        .when(F.col("Intensity").isNull(), F.lit("null_intensity"))
-        .when(band_null, F.lit("null_band"))
-    )
+    checks = [arr.isNull(), F.size(arr) < 3, F.isnan(z), F.col("Intensity").isNull(), band_null]
+    reason = F.when(checks[0], F.lit(DROP_REASONS[0]))
+    for check, name in zip(checks[1:], DROP_REASONS[1:]):
+        reason = reason.when(check, F.lit(name))
+    return reason

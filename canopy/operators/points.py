@@ -7,12 +7,13 @@ one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import broadcast_if_small
 from canopy.functions.points import (
     BANDS,
+    DROP_REASONS,
     drop_reason,
     element,
     height,
@@ -80,6 +81,9 @@ def invalid_row_report(spark: SparkSession, folder: str, quarantine_dir: str | N
 
     Dropped rows are also written, with their split and reason, to a
     quarantine table (``quarantine_dir/invalid_points`` or a scratch folder).
+    Splits and reasons are fixed short lists, so the counts are plain
+    conditional counts observed on the quarantine write itself: the point
+    table is scanned once for both.
     """
     pts = tables.points(spark, folder)
     files = files_source.data_files(tables.listing(spark, folder))
@@ -88,17 +92,23 @@ def invalid_row_report(spark: SparkSession, folder: str, quarantine_dir: str | N
         .withColumn("split", F.coalesce(F.col("split"), F.lit("none")))
         .withColumn("reason", drop_reason())
     )
-    dropped = tagged.where(F.col("reason").isNotNull())
+    splits = [*files_source.SPLITS, "none"]
+    counts = []
+    for s in splits:
+        in_split = F.col("split") == s
+        counts.append(F.count(F.when(in_split, F.lit(1))).alias(f"{s}__all"))
+        counts += [F.count(F.when(in_split & (F.col("reason") == r), F.lit(1))).alias(f"{s}__{r}") for r in DROP_REASONS]
+    observed = Observation("invalid_row_report")
+    dropped = tagged.observe(observed, *counts).where(F.col("reason").isNotNull())
     dropped.write.mode("overwrite").partitionBy("split").parquet(
         output_path(spark, quarantine_dir, "invalid_points")
     )
-    # At most six rows per split (kept rows and five reasons), so the split
-    # total is a window over the aggregate.
-    per_reason = tagged.groupBy("split", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_reason.withColumn("_all", F.sum("rows").over(Window.partitionBy("split")))
-    return totals.where(F.col("reason").isNotNull()).select(
-        "split", "reason", "rows", (F.col("rows") / F.col("_all")).alias("share")
-    )
+    n = observed.get
+    rows = [
+        (s, r, int(n[f"{s}__{r}"]), n[f"{s}__{r}"] / n[f"{s}__all"])
+        for s in splits for r in DROP_REASONS if n[f"{s}__{r}"] > 0
+    ]
+    return spark.createDataFrame(rows, "split string, reason string, rows bigint, share double")
 
 
 VALIDATION_RULES = ["xyz_null", "xyz_length", "z_nan", "return_order", "unknown_class", "scan_angle", "band_null"]
@@ -136,23 +146,21 @@ def point_validation(spark: SparkSession, folder: str, quarantine_dir: str | Non
     failing = F.filter(
         F.array(*[F.when(F.col(f"_r_{n}"), F.lit(n)) for n in VALIDATION_RULES]), lambda x: x.isNotNull()
     )
-    quarantined = flagged.withColumn("rules", failing).where(F.size("rules") > 0)
-    quarantined.select(*pts.columns, "rules").write.mode("overwrite").parquet(
-        output_path(spark, quarantine_dir, "point_rule_failures")
-    )
-    sums = flagged.agg(
+    # The rule counts are observed on the quarantine write, so the point
+    # table is scanned once for both.
+    observed = Observation("point_validation")
+    counted = flagged.observe(
+        observed,
         F.count(F.lit(1)).alias("_all"),
-        *[F.sum(F.col(f"_r_{n}").cast("long")).alias(n) for n in VALIDATION_RULES],
+        *[F.count(F.when(F.col(f"_r_{n}"), F.lit(1))).alias(n) for n in VALIDATION_RULES],
     )
-    stacked = ", ".join(f"'{n}', `{n}`" for n in VALIDATION_RULES)
-    long = sums.selectExpr("_all", f"stack({len(VALIDATION_RULES)}, {stacked}) as (rule, rows)")
-    return long.select(
-        "rule",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.when(F.col("_all") > 0, F.coalesce(F.col("rows"), F.lit(0)) / F.col("_all"))
-        .otherwise(F.lit(0.0))
-        .alias("share"),
+    quarantined = counted.withColumn("rules", failing).where(F.size("rules") > 0)
+    quarantined.select(*pts.columns, "rules").write.mode("overwrite").parquet(
+        output_path(spark, quarantine_dir, "point_rule_failures")
     )
+    n = observed.get
+    rows = [(rule, int(n[rule]), n[rule] / n["_all"] if n["_all"] else 0.0) for rule in VALIDATION_RULES]
+    return spark.createDataFrame(rows, "rule string, rows bigint, share double")
 
 
 def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
