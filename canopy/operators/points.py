@@ -7,10 +7,11 @@ one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from canopy.functions.plan import broadcast_if_small
+from canopy.functions.plan import broadcast_if_small, null_safe_join
 from canopy.functions.points import (
     BANDS,
     DROP_REASONS,
@@ -163,20 +164,45 @@ def point_validation(spark: SparkSession, folder: str, quarantine_dir: str | Non
     return spark.createDataFrame(rows, "rule string, rows bigint, share double")
 
 
+def _as_grouped(field: T.StructField) -> Column:
+    """A column as grouping compares it: every NaN one value and -0.0 equal to 0.0 (also inside arrays)."""
+    def same_zero_and_nan(c: Column) -> Column:
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return same_zero_and_nan(c)
+    if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, (T.DoubleType, T.FloatType)):
+        return F.transform(c, same_zero_and_nan)
+    return c
+
+
 def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
     """Tiles with points delivered more than once (equal in every column), with the extra copies.
 
-    Grouping by every column compares null with null and NaN with NaN (Spark
-    normalises NaN in grouping keys), arrays element by element; the key
-    spreads a hot tile over all reducers, and both steps aggregate map-side.
+    Equal means what grouping by every column means: null equals null, NaN
+    equals NaN, arrays are compared element by element.  Grouping whole rows
+    would shuffle the whole point table, so the job shuffles a 64-bit hash of
+    each row instead: rows are counted per (tile, hash), a hash seen once in
+    a tile is one distinct row, and only rows whose hash repeats in their tile
+    (true copies, plus the rare hash collision) are grouped by every column
+    to count their distinct rows exactly.  The (tile, hash) key spreads a hot
+    tile over all reducers, and every step aggregates map-side.
     """
     pts = tables.points(spark, folder)
-    copies = pts.groupBy(*pts.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_tile = copies.groupBy("tile_id").agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    row_hash = F.xxhash64(*[_as_grouped(f) for f in pts.schema.fields])
+    per_hash = pts.select("tile_id", row_hash.alias("_h")).groupBy("tile_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    per_tile = per_hash.groupBy("tile_id").agg(
+        F.sum("_n").alias("rows"), F.count(F.when(F.col("_n") == 1, F.lit(1))).alias("_single")
     )
-    return per_tile.where(F.col("rows") > F.col("distinct_rows")).select(
-        "tile_id", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("extra")
+    repeated = per_hash.where(F.col("_n") > 1).select("tile_id", "_h")
+    candidates = null_safe_join(pts.withColumn("_h", row_hash), broadcast_if_small(repeated), ["tile_id", "_h"], "left_semi")
+    copies = candidates.drop("_h").groupBy(*pts.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated_per_tile = copies.groupBy("tile_id").agg(F.count(F.lit(1)).alias("_repeated"))
+    joined = null_safe_join(per_tile, repeated_per_tile, ["tile_id"])
+    distinct_rows = F.col("_single") + F.col("_repeated")
+    return joined.where(F.col("rows") > distinct_rows).select(
+        "tile_id", "rows", distinct_rows.alias("distinct_rows"), (F.col("rows") - distinct_rows).alias("extra")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.operators import classes, points, splits, tiles
 from canopy.sources import files
@@ -41,3 +42,43 @@ CASES = [
 def test_matches_sql(spark, job, sql, tables):
     folder = os.path.join(data_root(), tables)
     check_against_sql(job(spark, folder), folder, sql)
+
+
+def test_duplicate_points_match_grouping_by_every_column(spark, tmp_path):
+    """Made-up points: exact copies, -0.0 against 0.0, NaN inside the array, nulls and a null tile."""
+    nan = float("nan")
+    base = dict(Intensity=5, ReturnNumber=1, NumberOfReturns=1, ScanAngleRank=0, Classification=2,
+                PointSourceId=7, GpsTime=1.5, Red=1, Green=2, Blue=3, Infrared=4)
+    rows = [
+        dict(base, tile_id=1, xyz=[1.0, 2.0, 3.0]),
+        dict(base, tile_id=1, xyz=[1.0, 2.0, 3.0]),
+        dict(base, tile_id=1, xyz=[1.0, 2.0, 3.5]),
+        dict(base, tile_id=2, xyz=[0.0, 0.0, 0.0], GpsTime=0.0),
+        dict(base, tile_id=2, xyz=[-0.0, 0.0, -0.0], GpsTime=-0.0),
+        dict(base, tile_id=3, xyz=[1.0, nan, 2.0]),
+        dict(base, tile_id=3, xyz=[1.0, nan, 2.0]),
+        dict(base, tile_id=3, xyz=[1.0, nan, 2.0]),
+        dict(base, tile_id=4, xyz=None, Red=None),
+        dict(base, tile_id=4, xyz=None, Red=None),
+        dict(base, tile_id=None, xyz=[9.0]),
+        dict(base, tile_id=None, xyz=[9.0]),
+        dict(base, tile_id=5, xyz=[1.0, 1.0, 1.0]),
+    ]
+    schema = (
+        "tile_id bigint, xyz array<double>, Intensity int, ReturnNumber int, NumberOfReturns int, ScanAngleRank int, "
+        "Classification int, PointSourceId int, GpsTime double, Red int, Green int, Blue int, Infrared int"
+    )
+    names = [c.split(" ")[0] for c in schema.split(", ")]
+    spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema).write.parquet(
+        str(tmp_path / "lidar_points.parquet")
+    )
+    pts = spark.read.parquet(str(tmp_path / "lidar_points.parquet"))
+    brute = (
+        pts.groupBy(*pts.columns).count().groupBy("tile_id")
+        .agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where(F.col("rows") > F.col("distinct_rows"))
+    )
+    expected = {(r.tile_id, r.rows, r.distinct_rows) for r in brute.collect()}
+    got = {(r.tile_id, r.rows, r.distinct_rows) for r in points.duplicate_points(spark, str(tmp_path)).collect()}
+    assert got == expected
+    assert expected == {(1, 3, 2), (2, 2, 1), (3, 3, 1), (4, 2, 1), (None, 2, 1)}
