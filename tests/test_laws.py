@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import running_total
+from canopy.functions.plan import running_total, spread_over_cores
 from canopy.operators import classes, points, splits, tiles
 from canopy.operators.points import prepared, valid
 from canopy.sources import files
@@ -156,3 +156,13 @@ def test_running_total_window_path_equals_sliced_path(spark):
     sliced = running_total(df, [F.col("k")], F.col("v"), group=["g"], out="run")
     windowed = running_total(df, [F.col("k")], F.col("v"), group=["g"], out="run", small=1000)
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, windowed.collect()))
+
+
+def test_spreading_over_cores_keeps_rows_and_leaves_split_frames_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, numPartitions=1)
+    spread = spread_over_cores(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores + 3)
+    assert spread_over_cores(many) is many
