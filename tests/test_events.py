@@ -131,3 +131,35 @@ def test_stage_skew_names_the_slowest_task(spark):
     assert joined.count() == skew.count() > 0
     assert joined.where(~F.col("_executor").eqNullSafe(F.col("slowest_executor"))).count() == 0
     assert skew.where((F.col("median_ms") > 0) & (F.col("skew") < 1)).count() == 0
+
+
+def test_timeline_on_hand_written_events(spark, tmp_path):
+    """Made-up log lines: overlapping tasks, minute crossings, clipping to the app window, a repeated line."""
+    def t(minute, second):
+        return dt.datetime(2025, 1, 1, 0, minute, second)
+
+    start, end = "SparkListenerApplicationStart", "SparkListenerApplicationEnd"
+    task = "SparkListenerTaskEnd"
+    lines = [
+        ("A", 1, start, t(0, 10), None, None, None, None),
+        ("A", 2, task, None, "1", 1, t(0, 30), t(1, 30)),
+        ("A", 2, task, None, "1", 1, t(0, 30), t(1, 30)),
+        ("A", 3, task, None, "1", 2, t(0, 40), t(0, 50)),
+        ("A", 4, task, None, "1", 3, t(2, 0), t(2, 0)),
+        ("A", 5, task, None, "2", 4, t(0, 0), t(1, 0)),
+        ("A", 6, task, None, None, 5, t(2, 30), t(3, 30)),
+        ("A", 7, end, t(3, 0), None, None, None, None),
+    ]
+    schema = ("app_id string, line_no bigint, event string, event_time timestamp_ntz, executor_id string, "
+              "task_id bigint, launch_time timestamp_ntz, finish_time timestamp_ntz")
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "listener_events.parquet"))
+    got = {
+        (r.executor_id, r.minute, r.tasks, r.busy_ms, r.idle_ms)
+        for r in events.executor_timeline(spark, str(tmp_path)).collect()
+    }
+    assert got == {
+        ("1", t(0, 0), 2, 30_000, 20_000),
+        ("1", t(1, 0), 1, 30_000, 30_000),
+        ("2", t(0, 0), 1, 50_000, 0),
+        (None, t(2, 0), 1, 30_000, 30_000),
+    }
