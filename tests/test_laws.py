@@ -166,3 +166,17 @@ def test_spreading_over_cores_keeps_rows_and_leaves_split_frames_alone(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     many = spark.range(0, 1000, numPartitions=cores + 3)
     assert spread_over_cores(many) is many
+
+
+def test_quarantine_jobs_on_an_empty_point_table(spark, tmp_path):
+    """Counts observed on the quarantine write still arrive when no point is written."""
+    src = os.path.join(data_root(), "sf0.001")
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(os.path.join(src, "lidar_points.parquet")).limit(0).write.parquet(f"{folder}/lidar_points.parquet")
+    for table in ["tile_files", "class_codes"]:
+        spark.read.parquet(os.path.join(src, f"{table}.parquet")).write.parquet(f"{folder}/{table}.parquet")
+    assert points.invalid_row_report(spark, folder, str(tmp_path / "q1")).count() == 0
+    validation = points.point_validation(spark, folder, str(tmp_path / "q2")).collect()
+    assert [r.rule for r in validation] == points.VALIDATION_RULES
+    assert all(r.rows == 0 and r.share == 0.0 for r in validation)
+    assert points.duplicate_points(spark, folder).count() == 0
