@@ -188,12 +188,14 @@ def cv_grid_search(
     depths: tuple[int, ...] = (6, 8, 10),
     folds: int = 5,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Cross-validated accuracy of every (trees, depth) pair on the sampled train split.
 
     ``folds`` x grid fits plus one refit of the best pair; ``parallelism``
-    fits run at once.  One row per pair with mean and spread of the fold
+    fits run at once, by default as many as the session has cores (executors
+    times cores per executor), so the scheduler overlaps the many short
+    per-level jobs of concurrent fits.  One row per pair with mean and spread of the fold
     accuracies and whether it was chosen.
     """
     train = valid(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"))
@@ -204,7 +206,8 @@ def cv_grid_search(
         labelCol=LABEL_INDEX, predictionCol=INDEX_PREDICTION, metricName="accuracy"
     )
     cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed,
+        parallelism=parallelism or spark.sparkContext.defaultParallelism,
     )
     cached = spread_over_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
