@@ -310,6 +310,37 @@ def read_amplification(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shuffle_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle bytes each run wrote and read (from its event log) against its training rows and executors.
+
+    Totals are the event log's stage-metric sums (written bytes; local plus
+    remote bytes read), one grouped pass over the measured task lines; per-row
+    figures show whether shuffle per training row stays flat as the sample
+    fraction and the executor count grow.
+    """
+    sums = {
+        "shuffle_written": "task_metrics.shuffle_write_metrics.shuffle_bytes_written",
+        "_local_read": "task_metrics.shuffle_read_metrics.local_bytes_read",
+        "_remote_read": "task_metrics.shuffle_read_metrics.remote_bytes_read",
+    }
+    shuffled = (
+        lines_of(spark, folder)
+        .where((F.col("event") == TASK_END) & F.col("task_metrics").isNotNull())
+        .groupBy("app_id")
+        .agg(*[F.coalesce(F.sum(path), F.lit(0)).alias(name) for name, path in sums.items()])
+        .select("app_id", "shuffle_written", (F.col("_local_read") + F.col("_remote_read")).alias("shuffle_read"))
+    )
+    runs = _runs(spark, folder).where(F.col("app_id").isNotNull())
+    rows = F.col("train_count").cast("double")
+    return runs.join(broadcast_if_small(shuffled), "app_id").select(
+        "record_path", "app_id", "sample_fraction", "num_executors", "train_count",
+        F.col("shuffle_written").cast("long").alias("shuffle_written"),
+        F.col("shuffle_read").cast("long").alias("shuffle_read"),
+        _div(F.col("shuffle_written"), rows).alias("written_per_row"),
+        _div(F.col("shuffle_read"), rows).alias("read_per_row"),
+    )
+
+
 _RUNS = "(select * from run_records where not starts_with(record_path, 'mirror/'))"
 _FIXED = f"(select * from {_RUNS} where num_trees is null or num_trees = 40)"
 _BASE = """
@@ -482,3 +513,19 @@ select r.record_path, r.app_id, e.records_read::bigint, r.train_count + r.val_co
        e.records_read / nullif(r.train_count + r.val_count + r.test_count, 0) as passes
 from {_RUNS} r join e on r.app_id = e.app_id
 """
+
+SHUFFLE_GROWTH_SQL = f"""
+with e as (
+  select app_id,
+         coalesce(sum(task_metrics.shuffle_write_metrics.shuffle_bytes_written), 0) as shuffle_written,
+         coalesce(sum(task_metrics.shuffle_read_metrics.local_bytes_read), 0)
+           + coalesce(sum(task_metrics.shuffle_read_metrics.remote_bytes_read), 0) as shuffle_read
+  from (select distinct * from listener_events)
+  where event = 'SparkListenerTaskEnd' and task_metrics is not null group by app_id
+)
+select r.record_path, r.app_id, r.sample_fraction, r.num_executors, r.train_count,
+       e.shuffle_written::bigint, e.shuffle_read::bigint,
+       e.shuffle_written / nullif(r.train_count, 0) as written_per_row,
+       e.shuffle_read / nullif(r.train_count, 0) as read_per_row
+from {_RUNS} r join e on r.app_id = e.app_id
+"""

@@ -1,12 +1,13 @@
-"""Run-record analytics against their DuckDB statements."""
+"""Run-record analytics against their DuckDB statements, and against the event-log totals they reuse."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from canopy.operators import runs
+from canopy.operators import events, runs
 from conftest import check_against_sql, data_root
 
 CASES = [
@@ -27,6 +28,7 @@ CASES = [
     (runs.run_name_check, runs.RUN_NAME_CHECK_SQL),
     (runs.sweep_resume, runs.SWEEP_RESUME_SQL),
     (runs.read_amplification, runs.READ_AMPLIFICATION_SQL),
+    (runs.shuffle_growth, runs.SHUFFLE_GROWTH_SQL),
 ]
 
 
@@ -57,3 +59,15 @@ def test_sweep_order_follows_mode():
     assert len(server) == 12 and server[-1][0] == 12
     with pytest.raises(ValueError):
         runs.sweep_cells("cloud")
+
+
+def test_shuffle_growth_agrees_with_stage_metric_totals(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    growth = runs.shuffle_growth(spark, folder)
+    totals = events.event_log_stage_metrics(spark, folder)
+    joined = growth.join(totals, "app_id")
+    assert joined.count() == growth.count() > 0
+    mismatched = joined.where(
+        (F.col("shuffle_written") != F.col("shuffleBytesWritten")) | (F.col("shuffle_read") != F.col("shuffleTotalBytesRead"))
+    )
+    assert mismatched.count() == 0
