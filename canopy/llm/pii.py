@@ -61,7 +61,7 @@ def is_valid(kind: str, match: Column) -> Column:
         part = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
         return match.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == "card":
-        return F.luhn_check(_digits(match))
+        return F.call_function("luhn_check", _digits(match))
     if kind == "phone":
         return F.length(_digits(match)).between(9, 15)
     return F.lit(True)
@@ -158,7 +158,7 @@ def fit_span_model(docs: DataFrame, text: str = "text", sample_docs: int = SAMPL
                 *[
                     F.transform(
                         F.col(f"_{kind}"),
-                        lambda s, kind=kind: F.struct(
+                        lambda s: F.struct(
                             F.lit(kind).alias("kind"),
                             F.array(*_features(F.lit(kind), s)).alias("x"),
                             _confirmed(kind, s["match"]).cast("double").alias("label"),
@@ -216,7 +216,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     ruled = with_matches(source, text, {f"_rule_{k}": p for k, p in RULES.items()})
     base = F.concat(
         *[
-            labelled(F.filter(F.col(f"_rule_{kind}"), lambda s, kind=kind: is_valid(kind, s["match"])), kind, rank)
+            labelled(F.filter(F.col(f"_rule_{kind}"), lambda s: is_valid(kind, s["match"])), kind, rank)
             for rank, kind in enumerate(KINDS)
         ]
     )
@@ -234,7 +234,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
         threshold = math.floor(model.thresholds[kind] * 100)
         passing = F.filter(
             found,
-            lambda s, kind=kind, threshold=threshold: (
+            lambda s: (
                 F.floor(model.score(_features(F.lit(kind), s)) * 100) >= threshold
             )
             & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
@@ -283,7 +283,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[
-            F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
             for kind in KINDS
         ],
         F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),

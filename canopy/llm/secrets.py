@@ -21,8 +21,9 @@ WEAK_KINDS = ("identifier", "secret", "endpoint")
 SCOPE = 200
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_NAME = r"(?i:password|passwd|secret|token|api_?key)[\"']?+\x20*+[:=]\x20*+[\"']?+"
 RULES = {
-    "assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?+\x20*+[:=]\x20*+[\"']?+" + _VALUE + "++",
+    "assign": _NAME + _VALUE + "++",
     "access": r"AKIA[A-Z0-9]++",
     "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+",
 }
@@ -38,7 +39,7 @@ WEAK_RULES = {
 def is_valid(kind: str, match: Column) -> Column:
     """Length checks of the fixed rules, applied after matching."""
     if kind == "assign":
-        return match.rlike(_VALUE + "{8}$") & (F.length(F.regexp_extract(match, f"({_VALUE}++)$", 1)) >= 8)
+        return match.rlike(f"^{_NAME}{_VALUE}{{8}}")
     if kind == "access":
         return F.length(match) >= 16
     return F.lit(True)
@@ -58,7 +59,7 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     matched = with_matches(docs.select(*kept, F.col(f"`{text}`").alias("_text")), "_text", patterns, context=0)
     base = F.concat(
         *[
-            labelled(F.filter(F.col(f"_{kind}"), lambda s, kind=kind: is_valid(kind, s["match"])), kind, rank)
+            labelled(F.filter(F.col(f"_{kind}"), lambda s: is_valid(kind, s["match"])), kind, rank)
             for rank, kind in enumerate(KINDS)
         ]
     )
@@ -124,7 +125,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[
-            F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
             for kind in KINDS
         ],
         F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
