@@ -68,26 +68,44 @@ def with_fingerprints(docs: DataFrame, key: str, text: str, shingle: int = SHING
     return marked.withColumnRenamed("key", key)
 
 
-def _index_keys(mark: Column, max_bits: int) -> Column:
-    """Every (bit left out, rest of that bit's segment) of a fingerprint, as structs."""
+def _segments(max_bits: int) -> list[tuple[int, int, Column]]:
+    """(lowest bit, bit after the highest, mask) of each segment."""
     segments = max_bits // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
+    return [(low, high, _mask((1 << high) - (1 << low))) for low, high in zip(edges, edges[1:])]
+
+
+def _mask(bits: int) -> Column:
+    return F.lit(bits - (1 << BITS) if bits >> (BITS - 1) else bits)
+
+
+def _index_keys(mark: Column, max_bits: int) -> Column:
+    """Every (bit left out, rest of that bit's segment) of a fingerprint, as structs."""
     keys = []
-    for low, high in zip(edges, edges[1:]):
+    for low, high, _ in _segments(max_bits):
         for bit in range(low, high):
-            rest = ((1 << high) - (1 << low)) & ~(1 << bit)
-            signed = rest - (1 << BITS) if rest >= 1 << (BITS - 1) else rest
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), mark.bitwiseAND(F.lit(signed)).alias("rest")))
+            rest = mark.bitwiseAND(_mask((1 << high) - (1 << low) & ~(1 << bit)))
+            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), rest.alias("rest")))
     return F.array(*keys)
 
 
+def _is_first_key(bit: Column, differing: Column, max_bits: int) -> Column:
+    """Whether no earlier key holds the pair too, so that every pair is found once."""
+    first, earlier = F.lit(False), F.lit(True)
+    for low, high, mask in _segments(max_bits):
+        inside = differing.bitwiseAND(mask)
+        first = first | (bit.between(low, high - 1) & earlier & ((inside != 0) | (bit == low)))
+        earlier = earlier & (F.bit_count(inside) > 1)
+    return first
+
+
 def linked_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints in ``mark`` that differ in at most ``max_bits`` bits."""
     index = marks.select("mark", F.explode(_index_keys(F.col("mark"), max_bits)).alias("k")).select("mark", "k.bit", "k.rest")
     left, right = index.withColumnRenamed("mark", "a"), index.withColumnRenamed("mark", "b")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    found = left.join(right, ["bit", "rest"]).where((F.col("a") < F.col("b")) & close)
-    return found.select("a", "b").distinct()
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    close = (F.bit_count(differing) <= max_bits) & _is_first_key(F.col("bit"), differing, max_bits)
+    return left.join(right, ["bit", "rest"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
