@@ -13,7 +13,7 @@ within ``length`` bytes.  Equal strings have equal anchors.
    document that has it.
 4. The answers return to the documents.
 
-Groups of documents, of anchors and of stretches are of bounded size, and what
+Texts travel between tasks compressed, many in one row.  Groups of documents, of anchors and of stretches are of bounded size, and what
 a passage costs a task grows with the number of groups that have it, not with
 the number of documents.
 """
@@ -25,21 +25,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm.arrow import to_batch
 from canopy.llm.suffixarray import suffix_array, words_at
-from canopy.session import materialize
+from canopy.session import scratch_path
 from canopy.sources.tables import documents
 
 LENGTH = 50
 SEED = 16
 # Text bytes per group of documents.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 12_000_000
 # Bytes of one suffix array; an anchor's stretches stay together.
-SHARD_BYTES = 1_000_000
+SHARD_BYTES = 500_000
+
+# Of the compression of texts between tasks.
+LEVEL = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,8 +68,8 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return least[first], first, np.diff(first, append=len(least))
 
 
-def first_owners(stretches: list[bytes], owners: np.ndarray, length: int = LENGTH) -> Iterator[tuple[int, int, int, int]]:
-    """(stretch, from, to, owner): the smallest owner of every string that starts in a stretch, in runs."""
+def first_owners(stretches: list[bytes], owners: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Columns (stretch, from, to, owner): the smallest owner of every string that starts in a stretch, in runs."""
     sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
     ends = np.cumsum(sizes)
     text = np.frombuffer(b"".join(stretches), np.uint8)
@@ -88,7 +90,38 @@ def first_owners(stretches: list[bytes], owners: np.ndarray, length: int = LENGT
     value, own = earliest[at], stretch[at]
     run = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (own[1:] != own[:-1])]))
     start = at[run] - (ends - sizes)[own[run]]
-    yield from zip(own[run].tolist(), start.tolist(), (start + np.diff(run, append=len(at))).tolist(), value[run].tolist())
+    return own[run], start, start + np.diff(run, append=len(at)), value[run]
+
+
+PACKED = [("sizes", pa.list_(pa.int32())), ("data", pa.binary())]
+PACKED_SQL = "sizes array<int>, data binary"
+
+
+def packed(texts: list[bytes]) -> tuple[list[int], bytes]:
+    """Texts as their sizes and one compressed string."""
+    data = b"".join(texts)
+    return [len(t) for t in texts], len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(data, asbytes=True)
+
+
+def unpacked(part: pa.Table) -> list[bytes]:
+    """The texts of all rows of a table, in order."""
+    texts = []
+    for sizes, data in zip(part.column("sizes"), part.column("data")):
+        body = data.as_py()
+        body = pa.decompress(body[8:], int.from_bytes(body[:8], "little"), "zstd", asbytes=True)
+        ends = np.cumsum(sizes.values.to_numpy()).tolist()
+        texts += [body[a:b] for a, b in zip([0, *ends], ends)]
+    return texts
+
+
+def flat(part: pa.Table, name: str) -> np.ndarray:
+    """All elements of a list column."""
+    return part.column(name).combine_chunks().flatten().to_numpy()
+
+
+def short(values: np.ndarray, groups: int) -> np.ndarray:
+    """32 bits of an anchor that its group does not already tell; enough to count it in its group."""
+    return (values // np.uint64(groups)).astype(np.uint32).view(np.int32)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -107,7 +140,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors of a batch by home group and anchor group; one that several documents have is sent twice."""
-        fields = [("home", pa.int32()), ("shard", pa.int32()), ("anchors", pa.list_(pa.int64()))]
+        fields = [("home", pa.int32()), ("shard", pa.int32()), ("anchors", pa.list_(pa.int32()))]
         for batch in batches:
             found: dict[int, list[np.ndarray]] = {}
             for home, body in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -119,15 +152,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 shard = (values % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 cuts = np.searchsorted(shard[order], np.arange(groups + 1))
-                values = values[order].view(np.int64)
+                values = short(values[order], groups)
                 out += [(home, i, values[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield to_batch(out, fields)
 
     def shared(part: pa.Table) -> pa.Table:
         """Of one group of anchors those that occur twice, for every home group that has them."""
-        lists = part.column("anchors").combine_chunks()
-        values = lists.flatten().to_numpy()
-        home = np.repeat(part.column("home").to_numpy(), lists.value_lengths().to_numpy())
+        shard, values = part.column("shard")[0].as_py(), flat(part, "anchors")
+        home = np.repeat(part.column("home").to_numpy(), part.column("anchors").combine_chunks().value_lengths().to_numpy())
         order = np.argsort(values, kind="stable")
         values, home = values[order], home[order]
         twice = np.zeros(len(values), bool)
@@ -135,35 +167,52 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         twice[1:] |= equal
         twice[:-1] |= equal
         values, home = values[twice], home[twice]
-        out = [(int(h), np.unique(values[home == h])) for h in np.unique(home)]
-        return pa.Table.from_batches([to_batch(out, [("home", pa.int32()), ("anchors", pa.list_(pa.int64()))])])
+        out = [(int(h), shard, np.unique(values[home == h])) for h in np.unique(home)]
+        fields = [("home", pa.int32()), ("shard", pa.int32()), ("anchors", pa.list_(pa.int32()))]
+        return pa.Table.from_batches([to_batch(out, fields)])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents of a batch as one row per home group."""
+        for batch in batches:
+            home = batch.column("home").to_numpy()
+            order = np.argsort(home, kind="stable")
+            out = []
+            for own in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(home) else ():
+                part = batch.take(pa.array(own))
+                out.append((int(home[own[0]]), part.column("doc").to_numpy(), *packed(part.column("text").to_pylist())))
+            yield to_batch(out, [("home", pa.int32()), ("docs", pa.list_(pa.int64())), *PACKED])
 
     stretch_fields = [
         ("home", pa.int32()),
         ("shard", pa.int32()),
-        ("anchors", pa.list_(pa.int64())),
-        ("stretches", pa.list_(pa.binary())),
+        ("anchors", pa.list_(pa.int32())),
+        *PACKED,
         ("owners", pa.list_(pa.int64())),
-        ("numbers", pa.list_(pa.int64())),
+        ("numbers", pa.list_(pa.int32())),
         ("docs", pa.list_(pa.int64())),
-        ("starts", pa.list_(pa.int64())),
+        ("starts", pa.list_(pa.int32())),
     ]
 
     def cut(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         """Stretches around shared anchors, equal ones of the group once, and a row of where they were."""
-        lists = wanted.column("anchors").combine_chunks() if wanted.num_rows else None
-        known = np.sort(lists.flatten().to_numpy()) if lists is not None else np.empty(0, np.int64)
+
+        def label(shard: np.ndarray, value: np.ndarray) -> np.ndarray:
+            return shard.astype(np.int64) << 32 | value.view(np.uint32)
+
+        known = np.empty(0, np.int64)
+        if wanted.num_rows:
+            many = wanted.column("anchors").combine_chunks().value_lengths().to_numpy()
+            known = np.sort(label(np.repeat(wanted.column("shard").to_numpy(), many), flat(wanted, "anchors")))
         numbers: dict[bytes, int] = {}
         owner: list[int] = []
         anchor: list[int] = []
         places: list[tuple[int, int, int]] = []
         home = texts.column("home")[0].as_py() if texts.num_rows else 0
-        for doc, body in zip(texts.column("doc").to_pylist(), texts.column("text")) if len(known) else ():
-            data = body.as_py()
+        for doc, data in zip(flat(texts, "docs").tolist(), unpacked(texts)) if len(known) else ():
             values, first, n = anchors(data, length)
-            values = values.view(np.int64)
-            hit = known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-            for value, a, b in zip(values[hit].tolist(), first[hit].tolist(), (first + n + length - 1)[hit].tolist()):
+            labels = label(values % np.uint64(groups), short(values, groups))
+            hit = known[np.minimum(np.searchsorted(known, labels), len(known) - 1)] == labels
+            for value, a, b in zip(values.view(np.int64)[hit].tolist(), first[hit].tolist(), (first + n + length - 1)[hit].tolist()):
                 stretch = data[a:b]
                 number = numbers.setdefault(stretch, len(owner))
                 if number == len(owner):
@@ -175,46 +224,51 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         out = []
         if places:
             at = np.array(places, np.int64)
-            out.append((home, -1, [], [], [], at[:, 0], at[:, 1], at[:, 2]))
+            out.append((home, -1, [], [], b"", [], at[:, 0].astype(np.int32), at[:, 1], at[:, 2].astype(np.int32)))
             stretches, values, owners = list(numbers), np.array(anchor, np.int64), np.array(owner, np.int64)
             shard = (values.view(np.uint64) % np.uint64(groups)).astype(np.int64)
             for i in np.unique(shard).tolist():
                 own = np.flatnonzero(shard == i)
-                out.append((home, i, values[own], [stretches[j] for j in own.tolist()], owners[own], own, [], []))
+                # Stretches with one anchor are alike and compress well side by side.
+                own = own[np.argsort(values[own], kind="stable")]
+                body = packed([stretches[j] for j in own.tolist()])
+                out.append((home, i, short(values[own].view(np.uint64), groups), *body, owners[own], own.astype(np.int32), [], []))
         return pa.Table.from_batches([to_batch(out, stretch_fields)])
 
-    run_fields = [(name, pa.list_(pa.int64())) for name in ("numbers", "low", "high", "earliest")]
+    run_fields = [(name, pa.list_(pa.int32())) for name in ("numbers", "low", "high")]
+    run_fields.append(("earliest", pa.list_(pa.int64())))
 
     def judge(part: pa.Table) -> pa.Table:
         """First owner of every string in a shard, for each home group that sent it."""
-
-        def flat(name: str) -> pa.Array:
-            return part.column(name).combine_chunks().flatten()
-
-        home = np.repeat(part.column("home").to_numpy(), part.column("anchors").combine_chunks().value_lengths().to_numpy())
-        values, owners, numbers, stretches = flat("anchors").to_numpy(), flat("owners").to_numpy(), flat("numbers").to_numpy(), flat("stretches")
+        many = part.column("anchors").combine_chunks().value_lengths().to_numpy()
+        home = np.repeat(part.column("home").to_numpy(), many)
+        values, owners, numbers = (flat(part, name) for name in ("anchors", "owners", "numbers"))
+        stretches = unpacked(part)
         order = np.argsort(values, kind="stable")
-        piece = np.cumsum(pc.binary_length(stretches).to_numpy()[order].astype(np.int64)) // SHARD_BYTES
+        piece = np.cumsum(flat(part, "sizes")[order].astype(np.int64)) // SHARD_BYTES
         # An anchor belongs where its first stretch lies.
         ranked = values[order]
         begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
         piece = np.repeat(piece[begins], np.diff(begins, append=len(ranked)))
-        found: list[tuple[int, int, int, int, int]] = []
+        found: list[np.ndarray] = []
         for own in np.split(order, np.flatnonzero(piece[1:] != piece[:-1]) + 1):
-            texts = stretches.take(pa.array(own)).to_pylist()
-            for i, low, high, earliest in first_owners(texts, owners[own], length):
-                found.append((int(home[own[i]]), int(numbers[own[i]]), low, high, earliest))
-        table = np.array(found, np.int64)
-        out = [(int(h), *(table[table[:, 0] == h, c] for c in range(1, 5))) for h in np.unique(table[:, 0])]
+            which, low, high, earliest = first_owners([stretches[i] for i in own.tolist()], owners[own], length)
+            found.append(np.stack([home[own[which]], numbers[own[which]], low, high, earliest]))
+        table = np.concatenate(found, axis=1)
+        table = table[:, np.argsort(table[0], kind="stable")]
+        cuts = np.flatnonzero(np.diff(table[0])) + 1
+        out = []
+        for own in np.split(table, cuts, axis=1):
+            out.append((int(own[0, 0]), *own[1:4].astype(np.int32), own[4]))
         return pa.Table.from_batches([to_batch(out, [("home", pa.int32()), *run_fields])])
 
     def removed(places: pa.Table, runs: pa.Table) -> pa.Table:
         """Removed ranges of each document of a home group."""
-        fields = [("home", pa.int32()), ("docs", pa.list_(pa.int64())), ("low", pa.list_(pa.int64())), ("high", pa.list_(pa.int64()))]
+        fields = [("home", pa.int32()), ("docs", pa.list_(pa.int64())), ("low", pa.list_(pa.int32())), ("high", pa.list_(pa.int32()))]
         if not places.num_rows or not runs.num_rows:
             return pa.schema(fields).empty_table()
-        number, doc, start = (places.column(c).combine_chunks().flatten().to_numpy() for c in ("numbers", "docs", "starts"))
-        run = {name: runs.column(name).combine_chunks().flatten().to_numpy() for name, _ in run_fields}
+        number, doc, start = (flat(places, name) for name in ("numbers", "docs", "starts"))
+        run = {name: flat(runs, name) for name, _ in run_fields}
         order = np.argsort(run["numbers"], kind="stable")
         first = np.searchsorted(run["numbers"][order], number)
         many = np.searchsorted(run["numbers"][order], number, side="right") - first
@@ -232,7 +286,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         """Each text without its removed ranges."""
         ranges: dict[int, list[tuple[int, int]]] = {}
         if gone.num_rows:
-            doc, low, high = (gone.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "low", "high"))
+            doc, low, high = (flat(gone, name) for name in ("docs", "low", "high"))
             order = np.lexsort((low, doc))
             for d, a, b in zip(doc[order].tolist(), low[order].tolist(), high[order].tolist()):
                 spans = ranges.setdefault(d, [])
@@ -241,35 +295,35 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 else:
                     spans.append((a, b))
         out = []
-        for doc, body in zip(texts.column("doc").to_pylist(), texts.column("text")):
-            data, spans = body.as_py(), ranges.get(doc, [])
+        for doc, data in zip(flat(texts, "docs").tolist(), unpacked(texts)) if texts.num_rows else ():
+            spans = ranges.get(doc, [])
             edges = [0, *(x for span in spans for x in span), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append((doc, kept, len(data), len(data) - len(kept), len(spans)))
         return pa.Table.from_batches([to_batch(out, result_fields)])
 
-    longs = "array<long>"
-    counted = rows.select("home", "text").mapInArrow(count, f"home int, shard int, anchors {longs}")
-    wanted = counted.groupBy("shard").applyInArrow(shared, f"home int, anchors {longs}")
-    stretches = materialize(
-        rows.groupBy("home").cogroup(wanted.groupBy("home")).applyInArrow(
-            cut,
-            f"home int, shard int, anchors {longs}, stretches array<binary>, owners {longs}, numbers {longs},"
-            f" docs {longs}, starts {longs}",
-        ),
-        "stretches",
+    longs, ints = "array<long>", "array<int>"
+    counted = rows.select("home", "text").mapInArrow(count, f"home int, shard int, anchors {ints}")
+    wanted = counted.groupBy("shard").applyInArrow(shared, f"home int, shard int, anchors {ints}")
+    texts = rows.mapInArrow(pack, f"home int, docs {longs}, {PACKED_SQL}").groupBy("home")
+    stretches = texts.cogroup(wanted.groupBy("home")).applyInArrow(
+        cut,
+        f"home int, shard int, anchors {ints}, {PACKED_SQL}, owners {longs}, numbers {ints}, docs {longs}, starts {ints}",
     )
+    path = scratch_path(docs.sparkSession, "stretches")
+    stretches.write.option("compression", "zstd").parquet(path)
+    stretches = docs.sparkSession.read.parquet(path)
     runs = (
         stretches.where("shard >= 0")
-        .select("home", "shard", "anchors", "stretches", "owners", "numbers")
+        .select("home", "shard", "anchors", "sizes", "data", "owners", "numbers")
         .groupBy("shard")
-        .applyInArrow(judge, f"home int, numbers {longs}, low {longs}, high {longs}, earliest {longs}")
+        .applyInArrow(judge, f"home int, numbers {ints}, low {ints}, high {ints}, earliest {longs}")
     )
     places = stretches.where("shard < 0").select("home", "numbers", "docs", "starts")
     gone = places.groupBy("home").cogroup(runs.groupBy("home")).applyInArrow(
-        removed, f"home int, docs {longs}, low {longs}, high {longs}"
+        removed, f"home int, docs {longs}, low {ints}, high {ints}"
     )
-    result = rows.groupBy("home").cogroup(gone.groupBy("home")).applyInArrow(
+    result = texts.cogroup(gone.groupBy("home")).applyInArrow(
         keep, "doc long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
     return result.withColumnRenamed("doc", key)
