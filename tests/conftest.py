@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, table folders and a DuckDB checker.
+"""Shared fixtures: a local Spark session and the table folders.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -6,27 +6,12 @@ The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "lidar_points",
-    "tile_files",
-    "class_codes",
-    "run_records",
-    "listener_events",
-    "documents",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -54,56 +39,3 @@ def small():
 @pytest.fixture(scope="session")
 def tiny():
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck(folder: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("set TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"create view {name} as select * from read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def same_rows(spark_rows: list[tuple], duck_rows: list[tuple]) -> None:
-    left = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=repr)
-    right = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=repr)
-    assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
-    for a, b in zip(left, right):
-        assert len(a) == len(b), (a, b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9), (a, b)
-            else:
-                assert x == y, (a, b)
-
-
-def check_against_sql(df, folder: str, sql: str) -> None:
-    same_rows(rows_of(df), duck(folder, sql))

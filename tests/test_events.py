@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.plan import null_safe_join
 from canopy.operators import events
-from conftest import check_against_sql, data_root, duck
+from table_checks import check_against_sql, data_root, duck
 
 CASES = [
     (events.event_log_clean, events.EVENT_LOG_CLEAN_SQL),

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from canopy.sources import files
-from conftest import data_root
+from table_checks import data_root
 
 
 def test_folder_sample_reads_only_chosen_files(spark, tmp_path):

@@ -14,7 +14,7 @@ from canopy.functions.plan import running_total, spread_over_cores
 from canopy.operators import classes, points, splits, tiles
 from canopy.operators.points import prepared, valid
 from canopy.sources import files
-from conftest import data_root, duck
+from table_checks import data_root, duck
 
 POINT_SCHEMA = (
     "tile_id bigint, xyz array<double>, Intensity int, Red int, Green int, Blue int, Infrared int, Classification int"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import splits
 from canopy.plans import model, training
-from conftest import data_root, duck
+from table_checks import data_root, duck
 
 
 def _majority_share(labels):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import classes, points, splits, tiles
 from canopy.sources import files
-from conftest import check_against_sql, data_root
+from table_checks import check_against_sql, data_root
 
 CASES = [
     (points.scan_points, points.SCAN_POINTS_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopy.operators import events, runs
-from conftest import check_against_sql, data_root
+from table_checks import check_against_sql, data_root
 
 CASES = [
     (runs.speedup, runs.SPEEDUP_SQL),

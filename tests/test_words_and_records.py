@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import words
 from canopy.plans import records
-from conftest import check_against_sql, data_root, rows_of
+from table_checks import check_against_sql, data_root, rows_of
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
