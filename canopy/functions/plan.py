@@ -31,6 +31,8 @@ from canopy.session import materialize
 BROADCAST_ROWS = 1_000_000
 # Row bound under which an ordered running total may use a single window.
 WINDOW_ROWS = 1_000_000
+# Partitions of the rows a model is fitted on; depends on neither the data nor the cluster.
+FIT_PARTITIONS = 32
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -42,17 +44,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the session has cores.
+def fixed_layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``df`` dealt to ``partitions`` partitions by a hash of its rows, in a fixed order within each.
 
-    Iterative jobs such as the forest fit pass over their input once per
-    step and run one task per partition, so a sample read from a few large
-    row groups would leave most cores idle through every pass.  A frame
-    already split at least that finely (any sample of a large table) is
-    returned as it is, without a shuffle.
+    A forest draws its bootstrap samples per partition, so the same rows and
+    seed give the same forest only if they lie in the same partitions, on
+    whatever cluster.  The default suits samples of up to some hundred million
+    rows; give more partitions for larger ones, and the same number wherever
+    results are to be compared.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

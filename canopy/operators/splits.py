@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import spread_over_cores
+from canopy.functions.plan import fixed_layout
 from canopy.functions.points import TRAINING_COLUMNS
 from canopy.sources import files as files_source
 from canopy.sources import tables
@@ -82,12 +82,12 @@ def partition_profile(spark: SparkSession, folder: str, fraction: float = 0.1) -
     """Partitions of the loaded training split and rows per partition.
 
     ``num_partitions`` is the partition count of the loaded frame as the
-    training job caches it (spread over at least the session's cores), which
+    training job caches it (a fixed number of partitions), which
     is what a run record stores; the row figures come from one grouped count by
     partition id, so partitions with no rows show up only in
     ``empty_partitions``.
     """
-    train = spread_over_cores(sample_points(spark, folder, fraction, columns=[])).where(F.col("split") == "train")
+    train = fixed_layout(sample_points(spark, folder, fraction, columns=["GpsTime"])).where(F.col("split") == "train")
     num_partitions = train.rdd.getNumPartitions()
     per_partition = train.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_rows"))
     summary = per_partition.agg(

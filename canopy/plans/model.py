@@ -29,7 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import spread_over_cores
+from canopy.functions.plan import fixed_layout
 from canopy.functions.points import FEATURE_INPUTS, TRAINING_COLUMNS, prepared_columns
 from canopy.operators.points import valid
 from canopy.operators.splits import sample_points
@@ -94,7 +94,7 @@ def fit_forest(
     train = valid(train)
     if not persist:
         return forest_pipeline(trees, depth, seed).fit(train)
-    cached = spread_over_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = fixed_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(trees, depth, seed).fit(cached)
     finally:
@@ -209,7 +209,7 @@ def cv_grid_search(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed,
         parallelism=parallelism or spark.sparkContext.defaultParallelism,
     )
-    cached = spread_over_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = fixed_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = cv.fit(cached)
     finally:
@@ -242,10 +242,10 @@ select tile_id, GpsTime, z_raw, case when coalesce(s, 0) <> 0 then z_raw / s els
 def scored_sample(
     spark: SparkSession, folder: str, fraction: float = 0.1, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
 ) -> DataFrame:
-    """Fit on the sampled train split and score the valid sampled val and test points."""
+    """Fit on the sampled train split and score all valid val and test points."""
     rows = sampled_rows(spark, folder, fraction)
     model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
-    return predict(model, rows.where(F.col("split").isin("val", "test")))
+    return predict(model, sampled_rows(spark, folder, 1.0).where(F.col("split").isin("val", "test")))
 
 
 def confusion_matrix(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.names import run_name
-from canopy.functions.plan import spread_over_cores
+from canopy.functions.plan import fixed_layout
 from canopy.operators.runs import SWEEP_EXECUTORS, SWEEP_FRACTIONS, SWEEP_MEMORY_GB
 from canopy.operators.splits import EmptySplitError
 from canopy.plans.model import DEPTH, SEED, TREES, accuracy_by_split, fit_forest, predict, sampled_rows
@@ -69,7 +69,7 @@ def run_training(
     # The sample is read once: the split counts fill the cache, the fit and
     # the scoring of val and test read from it.  The recorded partition
     # count is that of the cached training rows the fit passes over.
-    rows = spread_over_cores(sampled_rows(spark, folder, f)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fixed_layout(sampled_rows(spark, folder, f)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["split"]: r["rows"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
         empty = [s for s in files_source.SPLITS if counts.get(s, 0) == 0]

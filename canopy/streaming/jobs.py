@@ -35,13 +35,13 @@ from canopy.sources import tables
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the rows of ``folder/<table>.parquet`` files, schema taken from the table."""
+    """Stream of the rows of ``folder/<table>.parquet``, one file or a folder to which files are added."""
     schema = tables.read_table(spark, folder, table).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        # As a pattern the path may name a file as well as a folder.
+        .parquet(tables.table_path(folder, f"[{table[0]}]{table[1:]}"))
     )
 
 
