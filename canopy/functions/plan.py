@@ -1,4 +1,4 @@
-"""Plan helpers shared by the jobs: size-checked broadcasts and ordered totals.
+"""Plan helpers shared by the jobs: lookup tables and ordered totals.
 
 ``running_total`` gives a running sum (or, with a value of 1, a 1-based
 position) within groups in a given order without sending a whole group to one
@@ -13,9 +13,8 @@ may hold a third of all rows.  Instead:
 4. add the total of the earlier slices of the same group, from a small table
    with one row per (slice, group) piece.
 
-When the caller gives ``small`` and a bounded count proves the input has at
-most that many rows, no group can be larger than the bound, and a plain
-window is used instead (fewer jobs for small tables such as file listings).
+Choosing the ranges samples the input, so the input is evaluated twice: pass a
+narrow table that is cheap to read, or one written with ``materialize``.
 """
 
 from __future__ import annotations
@@ -27,21 +26,19 @@ from pyspark.sql import functions as F
 
 from canopy.session import materialize
 
-# Row bound under which a derived lookup table may be broadcast.
-BROADCAST_ROWS = 1_000_000
-# Row bound under which an ordered running total may use a single window.
-WINDOW_ROWS = 1_000_000
 # Partitions of the rows a model is fitted on; depends on neither the data nor the cluster.
 FIT_PARTITIONS = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` when a count proves it has at most ``max_rows`` rows.
+def lookup(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, for the small side of a join.
 
-    Beyond the bound the frame is returned unchanged, so the join shuffles
-    (and adaptive execution can still split a skewed key).
+    Spark knows the size of the copy in bytes, so it broadcasts the copy below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it
+    (where adaptive execution can still split a skewed key).  The plan behind
+    ``df`` runs once.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return materialize(df, "lookup")
 
 
 def fixed_layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
@@ -78,23 +75,20 @@ def running_total(
     value: Column | None = None,
     group: Sequence[str] = (),
     out: str = "position",
-    small: int | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within ``group`` in ``order``.
 
     With ``value`` left out the result is the 1-based position of each row.
     ``order`` holds sort expressions (``F.col("x").desc()`` and so on); ties
-    should be broken by the caller when positions must be unique.  ``small``
-    is a row bound under which a plain window is used; pass it only where the
-    input is cheap to count.
+    should be broken by the caller when positions must be unique.  ``slices`` is
+    the number of ranges the rows are cut into, by default the session's
+    shuffle partitions; give more for tables whose slices would not fit a task.
     """
     spark = df.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     keyed = df.withColumn("_value", (value if value is not None else F.lit(1)).cast("long"))
-    if small is not None and df.limit(small + 1).count() <= small:
-        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return keyed.withColumn(out, F.sum("_value").over(whole)).drop("_value")
     tagged = keyed.repartitionByRange(slices, *[F.col(g) for g in group], *order).withColumn(
         "_slice", F.spark_partition_id()
     )

@@ -3,7 +3,7 @@
 Shares are computed from one grouped aggregate per query; the per-split
 totals are a window over that aggregate, which has at most one row per class
 (or bin) and split, never a window over raw points.  Per-tile ground levels are one row per tile and
-are joined back to points with a size-checked broadcast.
+are joined back to points from a copy written once.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import broadcast_if_small
+from canopy.functions.plan import lookup
 from canopy.functions.points import FEATURE_INPUTS, TRAINING_COLUMNS, height, ndvi, prepared_columns
-from canopy.operators.points import CLASS_TABLE_ROWS, valid
+from canopy.operators.points import valid
 from canopy.sources import files as files_source
 from canopy.sources import tables
 
@@ -33,7 +33,7 @@ def class_share(spark: SparkSession, folder: str, fraction: float = 0.1) -> Data
     )
     pts = tables.points(spark, folder, ["tile_id", "Classification"])
     per_class = (
-        pts.join(broadcast_if_small(tiles), "tile_id")
+        pts.join(lookup(tiles), "tile_id")
         .groupBy("split", F.col("Classification").alias("label"))
         .agg(F.sum("_kept").alias("sample_rows"), F.count(F.lit(1)).alias("all_rows"))
     )
@@ -43,7 +43,7 @@ def class_share(spark: SparkSession, folder: str, fraction: float = 0.1) -> Data
     )
     names = tables.class_codes(spark, folder).select(F.col("code").alias("label"), "name")
     return (
-        totals.join(broadcast_if_small(names, CLASS_TABLE_ROWS), "label", "left")
+        totals.join(names, "label", "left")
         .select(
             "split",
             "label",
@@ -67,7 +67,7 @@ def class_family_share(spark: SparkSession, folder: str) -> DataFrame:
     )
     families = tables.class_codes(spark, folder).select(F.col("code").alias("Classification"), "family")
     per_family = (
-        per_code.join(broadcast_if_small(families, CLASS_TABLE_ROWS), "Classification", "left")
+        per_code.join(families, "Classification", "left")
         .withColumn("family", F.coalesce("family", F.lit("unknown")))
         .groupBy("split", "family")
         .agg(F.sum("_n").alias("rows"))
@@ -79,11 +79,11 @@ def class_family_share(spark: SparkSession, folder: str) -> DataFrame:
 def with_height_above_ground(valid_points: DataFrame) -> DataFrame:
     """Add ``hag``: z_raw minus the lowest valid z_raw of the same tile.
 
-    The per-tile minimum is one row per tile, broadcast when a count keeps it
-    under the bound; otherwise a shuffle join that adaptive execution can split.
+    The per-tile minimum is one row per tile and is written once before the
+    join, so the points are read twice in all.
     """
     ground = valid_points.groupBy("tile_id").agg(F.min("z_raw").alias("_ground"))
-    return valid_points.join(broadcast_if_small(ground), "tile_id").withColumn(
+    return valid_points.join(lookup(ground), "tile_id").withColumn(
         "hag", F.col("z_raw") - F.col("_ground")
     )
 
@@ -104,7 +104,7 @@ def class_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("Infrared").alias("mean_infrared"),
     )
     names = tables.class_codes(spark, folder).select(F.col("code").alias("label"), "name")
-    return per_label.join(broadcast_if_small(names, CLASS_TABLE_ROWS), "label", "left").select(
+    return per_label.join(names, "label", "left").select(
         "label", "name", "n", "mean_hag", "mean_intensity", "mean_ndvi", "mean_infrared"
     )
 

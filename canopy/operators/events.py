@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import broadcast_if_small, null_safe_join, running_total
+from canopy.functions.plan import lookup, null_safe_join, running_total
+from canopy.session import materialize
 from canopy.sources import tables
 
 TASK_END = "SparkListenerTaskEnd"
@@ -103,24 +104,29 @@ def stage_completions(lines: DataFrame) -> DataFrame:
 
 
 # Order of lines inside an application; columns after line_no only break ties.
-_LINE_ORDER = ["line_no", "event", "stage_id", "task_id"]
+_LINE_ORDER = ["line_no", "event", "stage_id", "task_id", "_row"]
 
 
-def clean_event_log(lines: DataFrame) -> DataFrame:
+def clean_event_log(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct lines with ``seq`` (1-based position in line order within the app) and ``n_lines``.
 
-    All input columns are kept, so cleaning a cleaned log changes nothing;
-    positions of an earlier cleaning are recomputed, not kept.
+    All input columns are kept unless ``columns`` names some, so cleaning a
+    cleaned log changes nothing; positions of an earlier cleaning are
+    recomputed, not kept.  Lines that agree on every other order column are put
+    in the order of a hash of the whole line.
     """
-    distinct = distinct_lines(lines.drop("seq", "n_lines"))
+    lines = lines.drop("seq", "n_lines")
+    marked = distinct_lines(lines).withColumn("_row", F.xxhash64(*lines.columns))
+    distinct = materialize(marked.select(*(columns or lines.columns), "_row"), "lines")
     seq = running_total(distinct, [F.col(c).asc_nulls_first() for c in _LINE_ORDER], group=["app_id"], out="seq")
     counts = distinct.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    return null_safe_join(seq, broadcast_if_small(counts), ["app_id"])
+    return null_safe_join(seq, counts, ["app_id"]).drop("_row")
 
 
 def event_log_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines of each application log with their position in line order and the line count."""
-    cleaned = clean_event_log(tables.events(spark, folder))
+    kept = ["app_id", "line_no", "event", "stage_id", "task_id"]
+    cleaned = clean_event_log(tables.events(spark, folder), kept)
     return cleaned.select("app_id", "line_no", "seq", "n_lines", "event", "stage_id", "task_id")
 
 
@@ -200,9 +206,12 @@ def straggler_tasks(spark: SparkSession, folder: str, k: float = 5.0) -> DataFra
     one count per distinct run time (milliseconds) rather than every task.
     """
     keys = ["app_id", "stage_id", "stage_attempt"]
-    tasks = _measured_tasks(lines_of(spark, folder)).withColumn("run_ms", F.col("task_metrics.executor_run_time"))
+    measured = _measured_tasks(lines_of(spark, folder))
+    tasks = materialize(
+        measured.select(*keys, "task_id", "executor_id", F.col("task_metrics.executor_run_time").alias("run_ms")), "tasks"
+    )
     medians = tasks.groupBy(*keys).agg(F.percentile("run_ms", 0.5).alias("median_ms")).where(F.col("median_ms") > 0)
-    joined = null_safe_join(tasks, broadcast_if_small(medians), keys)
+    joined = null_safe_join(tasks, lookup(medians), keys)
     return joined.where(F.col("run_ms") > F.lit(k) * F.col("median_ms")).select(
         *keys, "task_id", "executor_id", "run_ms", "median_ms", (F.col("run_ms") / F.col("median_ms")).alias("ratio")
     )
@@ -261,9 +270,9 @@ def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     running total over instants gives the number running just after each
     instant, and its maximum is the peak.
     """
-    tasks = task_ends(lines_of(spark, folder)).where(
-        F.col("launch_time").isNotNull() & F.col("finish_time").isNotNull()
-    )
+    ends = task_ends(lines_of(spark, folder)).select("app_id", "executor_id", "launch_time", "finish_time")
+    ends = materialize(ends, "tasks")
+    tasks = ends.where(F.col("launch_time").isNotNull() & F.col("finish_time").isNotNull())
     changes = tasks.select("app_id", F.col("launch_time").alias("at"), F.lit(1).alias("delta")).unionByName(
         tasks.select("app_id", F.col("finish_time").alias("at"), F.lit(-1).alias("delta"))
     )
@@ -273,7 +282,7 @@ def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
         F.max("running").alias("peak"),
         F.min_by("at", F.struct(-F.col("running"), F.col("at"))).alias("first_peak_at"),
     )
-    executors = tasks.groupBy("app_id").agg(F.count_distinct("executor_id").alias("executors"))
+    executors = ends.groupBy("app_id").agg(F.count_distinct("executor_id").alias("executors"))
     return null_safe_join(peaks, executors, ["app_id"]).select(
         "app_id", F.col("peak").cast("long").alias("peak"), "first_peak_at", "executors"
     )
@@ -298,7 +307,10 @@ def executor_timeline(spark: SparkSession, folder: str) -> DataFrame:
     instants are sorted in one task.  Minutes in which an executor ran no
     task have no row.
     """
-    lines = lines_of(spark, folder)
+    lines = lines_of(spark, folder).select(
+        "app_id", "event", "event_time", "executor_id", "task_id", "launch_time", "finish_time"
+    )
+    lines = materialize(lines, "lines")
     tasks = task_ends(lines).where(
         F.col("launch_time").isNotNull() & F.col("finish_time").isNotNull() & (F.col("launch_time") < F.col("finish_time"))
     )
@@ -313,7 +325,7 @@ def executor_timeline(spark: SparkSession, folder: str) -> DataFrame:
         epoch_micros("coalesce(_app_end, _last_finish)").alias("_w1"),
     )
     bounded = null_safe_join(tasks.select("app_id", "executor_id", "task_id", "launch_time", "finish_time"),
-                             broadcast_if_small(windows), ["app_id"])
+                             lookup(windows), ["app_id"])
     s0 = F.greatest(epoch_micros("launch_time"), F.col("_w0"))
     s1 = F.least(epoch_micros("finish_time"), F.col("_w1"))
     clipped = bounded.select("app_id", "executor_id", "_w0", "_w1", s0.alias("_s0"), s1.alias("_s1")).where(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopy.functions.plan import broadcast_if_small, null_safe_join
+from canopy.functions.plan import lookup, null_safe_join
 from canopy.functions.points import (
     BANDS,
     DROP_REASONS,
@@ -22,13 +22,10 @@ from canopy.functions.points import (
     ndvi as ndvi_column,
     prepared_columns,
 )
-from canopy.session import output_path
+from canopy.session import materialize, output_path
 from canopy.sources import files as files_source
 from canopy.sources import tables
 
-# Class dictionaries are small lookup tables; this bounds what is broadcast.
-CLASS_TABLE_ROWS = 100_000
-
 
 def prepared(points: DataFrame) -> DataFrame:
     """Project raw points onto z_raw, Intensity, the four bands, ndvi and label; no row dropped."""
@@ -139,7 +136,7 @@ def point_validation(spark: SparkSession, folder: str, quarantine_dir: str | Non
     """
     pts = tables.points(spark, folder)
     codes = tables.class_codes(spark, folder).select(F.col("code").alias("Classification"), F.lit(True).alias("_known"))
-    checked = pts.join(broadcast_if_small(codes, CLASS_TABLE_ROWS), "Classification", "left")
+    checked = pts.join(codes, "Classification", "left")
     rules = _rule_columns("_known")
     flagged = checked.select(
         *pts.columns, *[F.coalesce(cond, F.lit(False)).alias(f"_r_{name}") for name, cond in rules.items()]
@@ -187,16 +184,19 @@ def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
     a tile is one distinct row, and only rows whose hash repeats in their tile
     (true copies, plus the rare hash collision) are grouped by every column
     to count their distinct rows exactly.  The (tile, hash) key spreads a hot
-    tile over all reducers, and every step aggregates map-side.
+    tile over all reducers, and every step aggregates map-side.  The counts
+    per hash are written once, so the point table is read twice in all.
     """
     pts = tables.points(spark, folder)
     row_hash = F.xxhash64(*[_as_grouped(f) for f in pts.schema.fields])
-    per_hash = pts.select("tile_id", row_hash.alias("_h")).groupBy("tile_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    per_hash = materialize(
+        pts.select("tile_id", row_hash.alias("_h")).groupBy("tile_id", "_h").agg(F.count(F.lit(1)).alias("_n")), "hashes"
+    )
     per_tile = per_hash.groupBy("tile_id").agg(
         F.sum("_n").alias("rows"), F.count(F.when(F.col("_n") == 1, F.lit(1))).alias("_single")
     )
     repeated = per_hash.where(F.col("_n") > 1).select("tile_id", "_h")
-    candidates = null_safe_join(pts.withColumn("_h", row_hash), broadcast_if_small(repeated), ["tile_id", "_h"], "left_semi")
+    candidates = null_safe_join(pts.withColumn("_h", row_hash), lookup(repeated), ["tile_id", "_h"], "left_semi")
     copies = candidates.drop("_h").groupBy(*pts.columns).agg(F.count(F.lit(1)).alias("_copies"))
     repeated_per_tile = copies.groupBy("tile_id").agg(F.count(F.lit(1)).alias("_repeated"))
     joined = null_safe_join(per_tile, repeated_per_tile, ["tile_id"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.names import parsed_run_name, run_name
-from canopy.functions.plan import WINDOW_ROWS, broadcast_if_small, null_safe_join, running_total
+from canopy.functions.plan import lookup, null_safe_join, running_total
 from canopy.operators.events import STAGE_METRICS, TASK_END, lines_of
 from canopy.sources import tables
 
@@ -199,7 +199,7 @@ def time_by_executors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("experiment").asc(), F.col("sample_fraction").asc(),
         F.col("num_executors").desc(), F.col("record_path").asc(),
     ]
-    ranked = running_total(runs, order, out="rank", small=WINDOW_ROWS)
+    ranked = running_total(runs, order, out="rank")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "experiment", "sample_fraction", "num_executors", "num_trees",
         "training_min", "total_min", "record_path",
@@ -288,8 +288,7 @@ def sweep_resume(
         .select("num_executors", "sample_fraction")
         .distinct()
     )
-    # The grid is a parameter list of at most 24 cells.
-    return F.broadcast(grid).join(done, ["num_executors", "sample_fraction"], "left_anti").select(
+    return grid.join(done, ["num_executors", "sample_fraction"], "left_anti").select(
         "position", "run_name", "num_executors", "sample_fraction"
     )
 
@@ -304,7 +303,7 @@ def read_amplification(spark: SparkSession, folder: str) -> DataFrame:
     )
     runs = _runs(spark, folder).where(F.col("app_id").isNotNull())
     split_rows = F.col("train_count") + F.col("val_count") + F.col("test_count")
-    return runs.join(broadcast_if_small(read), "app_id").select(
+    return runs.join(lookup(read), "app_id").select(
         "record_path", "app_id", "records_read", split_rows.alias("split_rows"),
         _div(F.col("records_read").cast("double"), split_rows).alias("passes"),
     )
@@ -332,7 +331,7 @@ def shuffle_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
     runs = _runs(spark, folder).where(F.col("app_id").isNotNull())
     rows = F.col("train_count").cast("double")
-    return runs.join(broadcast_if_small(shuffled), "app_id").select(
+    return runs.join(lookup(shuffled), "app_id").select(
         "record_path", "app_id", "sample_fraction", "num_executors", "train_count",
         F.col("shuffle_written").cast("long").alias("shuffle_written"),
         F.col("shuffle_read").cast("long").alias("shuffle_read"),

@@ -2,7 +2,7 @@
 
 A split's rows are the points of the tiles of its kept data files.  All
 three splits are counted in one pass: points are tagged with their split by
-a (size-checked) broadcast join and counted with one grouped aggregate,
+a join with the small (tile, split) table and counted with one grouped aggregate,
 instead of one scan and two counts per split.
 """
 

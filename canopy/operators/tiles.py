@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import running_total
+from canopy.functions.plan import lookup, running_total
 from canopy.functions.points import height
 from canopy.sources import files as files_source
 from canopy.sources import tables
@@ -19,7 +19,8 @@ from canopy.sources import tables
 
 def tile_point_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Points per tile, with the split and path of the tile's data file, and the share of all points."""
-    counts = tables.points(spark, folder, ["tile_id"]).groupBy("tile_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Written once: both the total and the rows below come from the copy.
+    counts = lookup(tables.points(spark, folder, ["tile_id"]).groupBy("tile_id").agg(F.count(F.lit(1)).alias("_n")))
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("tile_id").isNotNull())
     joined = counts.join(files.select("tile_id", "split", "path"), "tile_id", "full")
     # One number, computed by a grouped aggregate and used as a literal.

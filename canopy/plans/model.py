@@ -13,8 +13,8 @@ Splits do not depend on what the classes are called, so the model is the
 same; the per-level statistics the fit shuffles shrink by the code range
 over K.  The fit makes several passes over the training rows, so the
 prepared training frame is persisted (memory and disk; a lost block is
-recomputed from its lineage) for the duration of the fit, spread over at
-least as many partitions as the session has cores.
+recomputed from its lineage) for the duration of the fit, dealt to a fixed
+number of partitions.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import fixed_layout
-from canopy.functions.points import FEATURE_INPUTS, TRAINING_COLUMNS, prepared_columns
+from canopy.functions.points import MODEL_FEATURES, TRAINING_COLUMNS, prepared_columns
 from canopy.operators.points import valid
 from canopy.operators.splits import sample_points
 from canopy.session import output_path
@@ -48,7 +48,7 @@ def feature_stages() -> list:
     return [
         VectorAssembler(inputCols=["z_raw"], outputCol="z_vec", handleInvalid="skip"),
         StandardScaler(inputCol="z_vec", outputCol="z", withMean=False, withStd=True),
-        VectorAssembler(inputCols=["z", *FEATURE_INPUTS[1:]], outputCol="features", handleInvalid="skip"),
+        VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="skip"),
     ]
 
 
@@ -289,5 +289,5 @@ def feature_importance(spark: SparkSession, folder: str, fraction: float = 0.1)
     rows = sampled_rows(spark, folder, fraction)
     fitted = fit_forest(rows.where(F.col("split") == "train"))
     importances = fitted.stages[-1].featureImportances.toArray()
-    data = [(name, float(importances[i])) for i, name in enumerate(["z", *FEATURE_INPUTS[1:]])]
+    data = [(name, float(importances[i])) for i, name in enumerate(MODEL_FEATURES)]
     return spark.createDataFrame(data, "feature string, importance double")

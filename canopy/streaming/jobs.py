@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import broadcast_if_small
+from canopy.functions.plan import lookup
 from canopy.operators.events import EVENT_LOG_STAGE_METRICS_SQL, STAGE_COMPLETED, TASK_END, millis_between
 from canopy.operators.words import words
 from canopy.operators.runs import not_mirror
@@ -68,7 +68,7 @@ def _run_complete(query: DataFrame, name: str, checkpoint: str | None, out_dir:
 
 def split_count_stream(points: DataFrame, split_tiles: DataFrame) -> DataFrame:
     """Running points per split: a stream-static join with the (tile, split) table, then a count."""
-    return points.join(broadcast_if_small(split_tiles), "tile_id").groupBy("split").agg(
+    return points.join(lookup(split_tiles), "tile_id").groupBy("split").agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -91,9 +91,15 @@ def stream_word_count(
     return _run_complete(counts, "stream_word_count", checkpoint, out_dir)
 
 
+def distinct_line_stream(lines: DataFrame) -> DataFrame:
+    """Lines with repeats removed, remembering 128 bits of each line instead of the line itself."""
+    marks = {"_a": F.xxhash64(*lines.columns), "_b": F.xxhash64(F.lit(1), *lines.columns)}
+    return lines.withColumns(marks).dropDuplicates(list(marks)).drop(*marks)
+
+
 def stage_metric_stream(lines: DataFrame) -> DataFrame:
     """Running stage-metric totals per application over distinct lines (a subset of the 30)."""
-    distinct = lines.dropDuplicates()
+    distinct = distinct_line_stream(lines)
     is_task = F.col("event") == TASK_END
     is_stage = F.col("event") == STAGE_COMPLETED
     measured = is_task & F.col("task_metrics").isNotNull()
@@ -134,7 +140,7 @@ def stream_stage_metrics(
 
 def task_failure_stream(lines: DataFrame) -> DataFrame:
     """Tasks, failed and killed tasks per application in ten-minute tumbling windows of finish time."""
-    tasks = lines.dropDuplicates().where(F.col("event") == TASK_END)
+    tasks = distinct_line_stream(lines).where(F.col("event") == TASK_END)
     reason = F.col("task_end_reason")
     per_window = tasks.groupBy("app_id", F.window("finish_time", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("tasks"),
