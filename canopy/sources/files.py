@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import WINDOW_ROWS, broadcast_if_small, running_total
+from canopy.functions.plan import lookup, running_total
 from canopy.sources import tables
 
 SPLITS = ("train", "val", "test")
@@ -50,7 +50,7 @@ def data_files(listing: DataFrame) -> DataFrame:
 def ranked_files(listing: DataFrame) -> DataFrame:
     """Data files with ``rank`` (1-based, binary path order within the split) and ``n_files``."""
     files = data_files(listing)
-    ranked = running_total(files, [F.col("path")], group=["split"], out="rank", small=WINDOW_ROWS)
+    ranked = running_total(files, [F.col("path")], group=["split"], out="rank")
     counts = files.groupBy("split").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     # At most three rows, one per split folder.
     return ranked.withColumn("rank", F.col("rank").cast("int")).join(F.broadcast(counts), "split")
@@ -72,11 +72,11 @@ def points_in_splits(points: DataFrame, files: DataFrame, how: str = "inner") ->
     """Points tagged with the split of their tile's data file(s).
 
     The (tile, split) table has one row per data file at most, so it is
-    broadcast when a count keeps it under the bound; a point table with one
-    hot tile then needs no shuffle at all.  Above the bound the join shuffles
-    and adaptive execution splits the hot tile's partition.
+    written once and broadcast while it is small; a point table with one hot
+    tile then needs no shuffle at all.  A larger one is shuffled, and adaptive
+    execution splits the hot tile's partition.
     """
-    return points.join(broadcast_if_small(split_tiles(files)), "tile_id", how)
+    return points.join(lookup(split_tiles(files)), "tile_id", how)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
