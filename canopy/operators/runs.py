@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from canopy.functions.names import parsed_run_name, run_name
 from canopy.functions.plan import lookup, null_safe_join, running_total
 from canopy.operators.events import STAGE_METRICS, TASK_END, lines_of
+from canopy.session import materialize
 from canopy.sources import tables
 
 MIRROR_PREFIX = "mirror/"
@@ -340,6 +341,51 @@ def shuffle_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def switch_cost(records: DataFrame) -> DataFrame:
+    """Per experiment: idle time before runs that change the executor count, and before the others.
+
+    Runs follow one another by write time.  A run's gap is the time from the
+    previous run's record to its own start, negative when they overlap; the
+    first run and runs of unknown duration have none.
+    """
+    runs = not_mirror(records).select("experiment", "record_path", "written_at", "num_executors", "total_time_sec")
+    placed = materialize(running_total(runs, [F.col("written_at"), F.col("record_path")], group=["experiment"]), "runs")
+    before = placed.select(
+        "experiment", (F.col("position") + 1).alias("position"), F.lit(True).alias("_follows"),
+        F.col("written_at").alias("_previous"), F.col("num_executors").alias("_executors"),
+    )
+    joined = null_safe_join(placed, before, ["experiment", "position"], "left")
+    switch = F.col("_follows") & ~F.col("num_executors").eqNullSafe(F.col("_executors"))
+    gap = F.expr("timestampdiff(MICROSECOND, _previous, written_at) / 1e6") - F.col("total_time_sec")
+    return joined.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(switch, F.lit(1))).alias("switches"),
+        F.avg(F.when(switch, gap)).alias("switch_gap_sec"),
+        F.avg(F.when(~switch, gap)).alias("same_gap_sec"),
+    )
+
+
+def executor_switch_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether changing the executor count between the runs of a sweep wastes cluster time."""
+    return switch_cost(tables.run_records(spark, folder))
+
+
+EXECUTOR_SWITCH_COST_SQL = """
+with r as (
+  select experiment, num_executors, total_time_sec, written_at,
+         lag(written_at) over w as previous, lag(num_executors) over w as executors,
+         row_number() over w as position
+  from run_records where not starts_with(record_path, 'mirror/')
+  window w as (partition by experiment order by written_at, record_path)
+), g as (
+  select *, position > 1 and num_executors is distinct from executors as switch,
+         date_diff('microsecond', previous, written_at) / 1e6 - total_time_sec as gap
+  from r
+)
+select experiment, count(*), count(*) filter (where switch), avg(gap) filter (where switch), avg(gap) filter (where not switch)
+from g group by experiment
+"""
+
 _RUNS = "(select * from run_records where not starts_with(record_path, 'mirror/'))"
 _FIXED = f"(select * from {_RUNS} where num_trees is null or num_trees = 40)"
 _BASE = """

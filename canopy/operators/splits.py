@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import fixed_layout
-from canopy.functions.points import TRAINING_COLUMNS
+from canopy.functions.plan import fixed_layout, lookup, null_safe_join, running_total
+from canopy.functions.points import TRAINING_COLUMNS, inputs_valid, prepared_columns
+from canopy.session import materialize, output_path
 from canopy.sources import files as files_source
 from canopy.sources import tables
 
@@ -66,8 +67,6 @@ def sample_validation(
     ``EmptySplitError`` naming it.  The returned frame reads the written
     report, so its rows are the ones that were checked.
     """
-    from canopy.session import output_path
-
     path = output_path(spark, report_dir, "sample_report")
     sample_report(spark, folder, fraction).coalesce(1).write.mode("overwrite").parquet(path)
     report = spark.read.parquet(path)
@@ -78,6 +77,29 @@ def sample_validation(
     return report
 
 
+def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 62) -> DataFrame:
+    """Valid points drawn so that every split keeps the share of each of its classes.
+
+    Of the n points of a split and class, the first max(1, floor(n * fraction))
+    by a seeded hash of the point are drawn, so the draw depends neither on how
+    the table is stored nor on the cluster.  A large class is ranked in slices.
+    """
+    f = files_source.check_fraction(fraction)
+    files = files_source.data_files(tables.listing(spark, folder))
+    pts = tables.points(spark, folder, ["tile_id", "GpsTime", *TRAINING_COLUMNS])
+    tagged = files_source.points_in_splits(pts, files)
+    rows = tagged.select("split", *prepared_columns(), F.xxhash64(F.lit(seed), *pts.columns).alias("_draw"))
+    rows = materialize(rows.where(inputs_valid()), "valid-points")
+    group = ["split", "label"]
+    content = [c for c in rows.columns if c not in (*group, "_draw")]
+    ranked = running_total(rows, [F.col("_draw"), *map(F.col, content)], group=group)
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    kept = null_safe_join(ranked, lookup(sizes), group).where(
+        F.col("position") <= F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(f)))
+    )
+    return kept.select(*group, *content)
+
+
 def partition_profile(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """Partitions of the loaded training split and rows per partition.
 

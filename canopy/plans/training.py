@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import logging
-import os
 import time
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from canopy.functions.names import run_name
 from canopy.functions.plan import fixed_layout
+from canopy.functions.points import TRAINING_COLUMNS, inputs_valid
 from canopy.operators.runs import SWEEP_EXECUTORS, SWEEP_FRACTIONS, SWEEP_MEMORY_GB
 from canopy.operators.splits import EmptySplitError
-from canopy.plans.model import DEPTH, SEED, TREES, accuracy_by_split, fit_forest, predict, sampled_rows
+from canopy.plans.model import DEPTH, SEED, TREES, accuracy_by_split, fit_forest, labelled, predict, sampled_rows
 from canopy.session import output_path
 from canopy.sources import files as files_source
 from canopy.sources.records import BASE_FIELDS
+from canopy.sources.storage import write_text
 
 log = logging.getLogger(__name__)
 
@@ -34,20 +36,50 @@ RECORD_COLUMNS = [name for name, _ in BASE_FIELDS]
 RECORD_SCHEMA = ", ".join(f"{name} {t.simpleString()}" for name, t in BASE_FIELDS)
 
 
-def _write_text(uri: str, text: str) -> None:
-    """Write one small file from the driver: a local path, or any URI pyarrow can open."""
-    if "://" in uri and not uri.startswith("file://"):
-        from pyarrow import fs
+@dataclass
+class Trained:
+    """What fitting and scoring one sample gave, per split where it applies."""
 
-        filesystem, path = fs.FileSystem.from_uri(uri)
-        filesystem.create_dir(os.path.dirname(path), recursive=True)
-        with filesystem.open_output_stream(path) as out:
-            out.write(text.encode("utf-8"))
-        return
-    path = uri[len("file://"):] if uri.startswith("file://") else uri[len("file:"):] if uri.startswith("file:") else uri
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as out:
-        out.write(text)
+    rows: dict[str, int]
+    valid_rows: dict[str, int]
+    accuracy: dict[str, float]
+    partitions: int
+    fit_seconds: float
+
+
+def fit_and_score(sample: DataFrame, fraction: float, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> Trained:
+    """Fit the forest on the train rows of a labelled sample and measure accuracy on val and test.
+
+    The sample is read once: the split counts fill the cache, the fit and the
+    scoring of val and test read from it.  A split without rows raises
+    ``EmptySplitError``.
+    """
+    rows = fixed_layout(sample).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = F.count(F.when(inputs_valid(), F.lit(1)))
+        counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), usable.alias("valid")).collect()
+        loaded = {r["split"]: r["rows"] for r in counts}
+        empty = [s for s in files_source.SPLITS if loaded.get(s, 0) == 0]
+        if empty:
+            raise EmptySplitError(f"no points loaded at fraction {fraction} for split(s): {', '.join(empty)}")
+        train = rows.where(F.col("split") == "train")
+        start = time.time()
+        model = fit_forest(train, trees, depth, seed, persist=False)
+        seconds = time.time() - start
+        scored = predict(model, rows.where(F.col("split").isin("val", "test")))
+        accuracy = {r["split"]: r["accuracy"] for r in accuracy_by_split(scored).collect()}
+        # The recorded partition count is that of the cached training rows the fit passes over.
+        return Trained(loaded, {r["split"]: r["valid"] for r in counts}, accuracy, train.rdd.getNumPartitions(), seconds)
+    finally:
+        rows.unpersist()
+
+
+def write_record(spark: SparkSession, name: str, record: dict, results_dir: str | None, upload_uri: str | None = None) -> None:
+    """Write a run record as ``<name>.json`` to the results folder and, when given, to a second place."""
+    text = json.dumps(record, indent=2)
+    for target in (results_dir or output_path(spark, None, "results"), upload_uri):
+        if target:
+            write_text(spark, f"{target.rstrip('/')}/{name}.json", text)
 
 
 def run_training(
@@ -66,37 +98,20 @@ def run_training(
     """Run the whole job once and return its run record (also written as ``<run name>.json``)."""
     f = files_source.check_fraction(fraction)
     start = time.time()
-    # The sample is read once: the split counts fill the cache, the fit and
-    # the scoring of val and test read from it.  The recorded partition
-    # count is that of the cached training rows the fit passes over.
-    rows = fixed_layout(sampled_rows(spark, folder, f)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["split"]: r["rows"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
-        empty = [s for s in files_source.SPLITS if counts.get(s, 0) == 0]
-        if empty:
-            raise EmptySplitError(f"no points loaded at fraction {f} for split(s): {', '.join(empty)}")
-
-        train = rows.where(F.col("split") == "train")
-        num_partitions = train.rdd.getNumPartitions()
-        fit_start = time.time()
-        model = fit_forest(train, trees, depth, seed, persist=False)
-        training_time = time.time() - fit_start
-
-        scored = predict(model, rows.where(F.col("split").isin("val", "test")))
-        accuracy = {r["split"]: r["accuracy"] for r in accuracy_by_split(scored).collect()}
-        total_time = time.time() - start
-    finally:
-        rows.unpersist()
+    if spark.conf.get("spark.eventLog.enabled", "false") != "true":
+        log.warning("spark.eventLog.enabled is off: this run keeps no event log, so its record gets no stage metrics")
+    trained = fit_and_score(sampled_rows(spark, folder, f), f, trees, depth, seed)
+    total_time = time.time() - start
 
     name = run_name(memory_gb, executors, f)
     record = {
-        "train_count": int(counts["train"]),
-        "val_count": int(counts["val"]),
-        "test_count": int(counts["test"]),
-        "num_partitions": int(num_partitions),
-        "val_accuracy": round(float(accuracy.get("val") or 0.0), 4),
-        "test_accuracy": round(float(accuracy.get("test") or 0.0), 4),
-        "training_time_sec": round(training_time, 2),
+        "train_count": trained.rows["train"],
+        "val_count": trained.rows["val"],
+        "test_count": trained.rows["test"],
+        "num_partitions": trained.partitions,
+        "val_accuracy": round(float(trained.accuracy.get("val") or 0.0), 4),
+        "test_accuracy": round(float(trained.accuracy.get("test") or 0.0), 4),
+        "training_time_sec": round(trained.fit_seconds, 2),
         "total_time_sec": round(total_time, 2),
         "num_executors": int(executors),
         "executor_cores": int(cores),
@@ -107,11 +122,7 @@ def run_training(
     if trees != TREES:
         record["num_trees"] = int(trees)
         record["total_cores"] = int(executors) * int(cores)
-    text = json.dumps(record, indent=2)
-    results = results_dir.rstrip("/") if results_dir else output_path(spark, None, "results")
-    _write_text(f"{results}/{name}.json", text)
-    if upload_uri:
-        _write_text(f"{upload_uri.rstrip('/')}/{name}.json", text)
+    write_record(spark, name, record, results_dir, upload_uri)
     record["run_name"] = name
     return record
 
@@ -158,6 +169,8 @@ def fraction_sweep(
             )
         except Exception:
             log.exception("sweep run at fraction %s failed; continuing with the next one", f)
+    if chosen and not records:
+        raise RuntimeError("every run of the sweep failed; see the log for the reasons")
     columns = ["run_name", "sample_fraction", "num_executors", "train_count", "val_count", "test_count",
                "val_accuracy", "test_accuracy", "training_time_sec", "total_time_sec"]
     schema = (
@@ -165,3 +178,39 @@ def fraction_sweep(
         "test_count bigint, val_accuracy double, test_accuracy double, training_time_sec double, total_time_sec double"
     )
     return spark.createDataFrame([tuple(r[c] for c in columns) for r in records], schema)
+
+
+def train_from_folders(
+    spark: SparkSession,
+    root: str,
+    fraction: float = 0.1,
+    executors: int = 2,
+    memory_gb: int = 8,
+    results_dir: str | None = None,
+) -> DataFrame:
+    """Train and evaluate from the train, val and test folders under ``root``, opening only sampled files.
+
+    One row per split with its data files, files read, rows, valid rows and
+    accuracy (null for train).  The same figures are the run record, written as
+    ``<run name>.json``.
+    """
+    chosen = files_source.folder_sample(spark, root, fraction)
+    missing = [s for s in files_source.SPLITS if s not in {r["split"] for r in chosen}]
+    if missing:
+        raise EmptySplitError(f"no data files under {root} for split(s): {', '.join(missing)}")
+    sample = files_source.read_sample(spark, root, fraction, TRAINING_COLUMNS, chosen)
+    trained = fit_and_score(labelled(sample, ["split"]), fraction)
+    files = {r["split"]: r for r in chosen}
+    rows = []
+    for split in files_source.SPLITS:
+        share = trained.accuracy.get(split)
+        rows.append(
+            (split, files[split]["n_files"], files[split]["k"], trained.rows[split], trained.valid_rows[split],
+             None if share is None else round(share, 4))
+        )
+    fields = ["split", "n_files", "files_read", "rows", "valid_rows", "accuracy"]
+    record = {"sample_fraction": float(fraction), "splits": [dict(zip(fields, r)) for r in rows]}
+    write_record(spark, run_name(memory_gb, executors, fraction), record, results_dir)
+    return spark.createDataFrame(
+        rows, "split string, n_files bigint, files_read bigint, rows bigint, valid_rows bigint, accuracy double"
+    )

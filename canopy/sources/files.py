@@ -10,8 +10,11 @@ per file, so nothing is listed or sorted on the driver.
 from __future__ import annotations
 
 import math
+import os
+import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import lookup, running_total
@@ -19,6 +22,8 @@ from canopy.sources import tables
 
 SPLITS = ("train", "val", "test")
 DATA_SUFFIX = ".parquet"
+# URI scheme and host, e.g. "file:" or "s3a://bucket".
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
 def check_fraction(fraction: float) -> float:
@@ -140,18 +145,50 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     )
 
 
-def read_sample(spark: SparkSession, root: str, fraction: float, columns: list[str] | None = None) -> DataFrame:
+def folder_sample(spark: SparkSession, root: str, fraction: float) -> list[Row]:
+    """Per split folder under ``root``: ``split``, ``n_files``, ``k`` chosen files and the ``last`` chosen path.
+
+    The sample is the first files in path order, so the last path stands for
+    all of them and at most three rows reach the driver.
+    """
+    f = check_fraction(fraction)
+    files = data_files(list_folder(spark, root, "*" + DATA_SUFFIX))
+    # Files in folders further down belong to no split.
+    name = F.element_at(F.split("path", "/"), -1)
+    direct = files.where(F.regexp_replace("path", _SCHEME, "") == F.concat_ws("/", F.lit(_bare(root)), "split", name))
+    ranked = running_total(direct, [F.col("path")], group=["split"], out="rank")
+    counts = direct.groupBy("split").agg(F.count(F.lit(1)).alias("n_files"))
+    k = F.greatest(F.lit(1), F.floor(F.col("n_files") * F.lit(f)))
+    return ranked.join(counts, "split").withColumn("k", k).where(F.col("rank") == F.col("k")).select(
+        "split", "n_files", "k", F.col("path").alias("last")
+    ).collect()
+
+
+def _bare(uri: str) -> str:
+    """An absolute path without scheme and host."""
+    path = re.sub(_SCHEME, "", uri.rstrip("/"))
+    return path if path.startswith("/") else os.path.abspath(path)
+
+
+def read_sample(
+    spark: SparkSession, root: str, fraction: float, columns: list[str] | None = None, chosen: list[Row] | None = None
+) -> DataFrame:
     """Rows of the files chosen by the file sample of the folders under ``root``, with their ``split``.
 
-    Only the chosen files are read: their paths (one per file, as any file
-    scan plans them) are handed to the parquet reader.  Raises ``ValueError``
-    when no split folder holds a data file.
+    Only chosen files are opened: the filter on the file path is applied to the
+    listing before the scan, and the columns come from a chosen file.  Pass
+    ``chosen`` when ``folder_sample`` has been called already.  Raises
+    ``ValueError`` when no split folder holds a data file.
     """
-    kept = sampled_files(list_folder(spark, root, "*" + DATA_SUFFIX), fraction)
-    paths = [r["path"] for r in kept.select("path").collect()]
-    if not paths:
+    chosen = folder_sample(spark, root, fraction) if chosen is None else chosen
+    if not chosen:
         raise ValueError(f"no data files in train, val or test folders under {root}")
-    rows = spark.read.parquet(*paths)
-    if columns:
-        rows = rows.select(*columns)
-    return rows.withColumn("split", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+    schema = spark.read.parquet(chosen[0]["last"]).schema
+    parts = []
+    for row in chosen:
+        folder = row["last"].rsplit("/", 1)[0]
+        rows = spark.read.schema(schema).option("pathGlobFilter", "*" + DATA_SUFFIX).parquet(folder)
+        # Within one folder the order of names is that of paths.
+        kept = rows.where(F.col("_metadata.file_name") <= row["last"].rsplit("/", 1)[1])
+        parts.append(kept.select(*(columns or rows.columns), F.lit(row["split"]).alias("split")))
+    return reduce(DataFrame.unionByName, parts)
