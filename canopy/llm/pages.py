@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,8 @@ ASIDE_WORDS = set(
     " consent notice notices alert popup modal newsletter subscribe sidebar side menu nav navigation navbar breadcrumb"
     " breadcrumbs footer header masthead share sharing social related recommended login search form".split()
 )
+HEADERS = {"header", "masthead"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
@@ -67,11 +70,82 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
     yield page[at:], "end", ""
 
 
+@lru_cache(10_000)
 def _is_aside(element: str) -> bool:
     name, *words = element.split(".")
     return name in ASIDE_NAMES or not ASIDE_WORDS.isdisjoint(words)
 
 
+@lru_cache(10_000)
+def _is_header(element: str) -> bool:
+    """A header that nothing but its being one marks as an aside."""
+    name, *words = element.split(".")
+    rest = ASIDE_WORDS.intersection(words) - HEADERS
+    return not rest and (name in HEADERS or (name not in ASIDE_NAMES and not HEADERS.isdisjoint(words)))
+
+
+class Outline:
+    """Tags of a page and where they stand; elements go by the index of their opening tag, -1 is the page.
+
+    ``holder`` is the element a tag and the text before it stand in, ``owner``
+    the element a tag opens or closes.  ``articles`` are the marked articles
+    under the fewest expected asides, so neither teasers in a sidebar nor
+    comments; ``inside`` tells what they hold.  ``kept`` elements hold an
+    article or its heading and are no asides, whatever their names say.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.tags = list(elements(page))
+        self.names = [element.split(".")[0] for _, _, element in self.tags]
+        self.holder: list[int] = []
+        self.owner: list[int] = []
+        # Expected asides around and including an element, and the closest header around it.
+        asides, header = {-1: 0}, {-1: -1}
+        stack: list[int] = []
+        for i, (name, (_, kind, element)) in enumerate(zip(self.names, self.tags)):
+            top = owner = stack[-1] if stack else -1
+            if kind == "open":
+                owner = i
+                asides[i] = asides[top] + _is_aside(element)
+                header[i] = i if _is_header(element) else header[top]
+                if name not in VOID:
+                    stack.append(i)
+            elif kind == "close" and any(self.names[k] == name for k in stack):
+                while self.names[owner := stack.pop()] != name:
+                    pass
+            self.holder.append(top)
+            self.owner.append(owner)
+
+        def least(found: list[int]) -> list[int]:
+            fewest = min((asides[i] for i in found), default=0)
+            return [i for i in found if asides[i] == fewest]
+
+        named = {name: [i for i in asides if i >= 0 and self.names[i] == name] for name in ("article", "main")}
+        self.articles = set(least(named["article"]))
+        self.inside = {-1: False}
+        for i in asides:
+            if i >= 0:
+                self.inside[i] = self.inside[self.holder[i]] or self.holder[i] in self.articles
+        self.kept = set(self.articles)
+        titles = least([i for i in asides if self.names[i] == "h1" and self.inside[i]]) if self.articles else []
+        for i in [*(self.articles or least(named["main"])), *titles[:1]]:
+            i = self.holder[i]
+            while i >= 0 and i not in self.kept:
+                self.kept.add(i)
+                i = self.holder[i]
+        for i in asides:
+            if i >= 0 and self.inside[i] and self.names[i] in HEADINGS:
+                i = header[i]
+                while i >= 0 and self.inside[i] and i not in self.kept:
+                    self.kept.add(i)
+                    i = header[self.holder[i]]
+
+    def label(self, i: int) -> str:
+        """What a tag is counted as: all articles are alike, and so are all ends of one kind of element."""
+        _, kind, element = self.tags[i]
+        return "/" + self.names[i] if kind == "close" else "article" if self.names[i] == "article" else element
+
+
 class PageModel:
     """Log-odds that an element, and the text in it, lies outside the article."""
 
@@ -80,39 +154,48 @@ class PageModel:
 
     def odds(self, element: str) -> float:
         inside, outside = self.counts.get(element, (0, 0))
-        aside = _is_aside(element)
+        # The tags of an article bound its text.
+        aside = element in ("article", "/article") or _is_aside(element)
         return math.log((outside + (PRIOR if aside else 0) + 0.5) / (inside + (0 if aside else PRIOR) + 0.5))
 
+    def hides(self, outline: Outline, i: int) -> bool:
+        """Whether an element holds no article text.
+
+        Within a marked article only the expected names tell.  Elsewhere an
+        element without class words may hold anything, and one with other words
+        than the expected ones must never have been seen in an article.
+        """
+        element = outline.tags[i][2]
+        if i in outline.kept or outline.names[i] in ("html", "body", "main"):
+            return False
+        if outline.inside[i] or _is_aside(element):
+            return _is_aside(element) and self.odds(element) > 0
+        return "." in element and not self.counts.get(element, (0, 0))[0] and self.odds(element) > 0
+
     def main_text(self, page: str) -> str:
         """Blocks of the best region, white space inside them reduced to single blanks, one per line."""
         # One entry per text or tag: its score, its text, and whether it ends a block.
         scores: list[float] = []
         texts: list[str | None] = []
         ends: list[bool] = []
-        open_elements: list[tuple[str, bool]] = []
-        hidden = 0
-        for before, kind, element in elements(page):
+        outline = Outline(page)
+        hidden = {-1: False}
+        for i, (before, kind, _) in enumerate(outline.tags):
+            holder, owner, name = outline.holder[i], outline.owner[i], outline.names[i]
             if words := len(before.split()):
-                scores.append(-words if hidden else words)
-                texts.append(None if hidden else before)
+                scores.append(-words if hidden[holder] else words)
+                texts.append(None if hidden[holder] else before)
                 ends.append(False)
             if kind in ("skip", "end"):
                 continue
-            name = element.split(".")[0]
-            cost = self.odds("/" + name if kind == "close" else element)
-            scores.append(-TAG_COST - 2 * max(0.0, cost))
-            texts.append(" " if name == "br" else None)
+            if kind == "open":
+                hidden[i] = hidden[holder] or self.hides(outline, i)
+            if outline.inside[owner]:
+                scores.append(-TAG_COST)
+            else:
+                scores.append(-TAG_COST - 2 * max(0.0, self.odds(outline.label(i))))
+            texts.append(" " if name == "br" and not hidden[owner] else None)
             ends.append(name not in INLINE)
-            if kind == "open" and name not in VOID:
-                aside = cost > 0 and name not in ("html", "body", "article", "main")
-                open_elements.append((name, aside))
-                hidden += aside
-            elif kind == "close" and any(name == n for n, _ in open_elements):
-                while open_elements:
-                    n, aside = open_elements.pop()
-                    hidden -= aside
-                    if n == name:
-                        break
         low, high = best_region(scores)
         blocks, block = [], []
         for text, end in zip(texts[low:high], ends[low:high]):
@@ -139,18 +222,17 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 
 def _count_elements(page: str) -> Counter:
-    """Occurrences of every tag inside and outside the marked article; its own tags lie outside."""
+    """Occurrences of every tag inside and outside the marked article; its own tags lie outside.
+
+    Elements that hold the article count as inside.
+    """
     seen: Counter = Counter()
-    depth = 0
-    for _, kind, element in elements(page):
-        if kind not in ("open", "close"):
-            continue
-        name = element.split(".")[0]
-        if name == "article" and kind == "close":
-            depth = max(0, depth - 1)
-        seen["/" + name if kind == "close" else element, depth > 0] += 1
-        if name == "article" and kind == "open":
-            depth += 1
+    outline = Outline(page)
+    for i, (_, kind, _) in enumerate(outline.tags):
+        if kind in ("open", "close"):
+            owner = outline.owner[i]
+            text = outline.inside[owner] or (owner in outline.kept and owner not in outline.articles)
+            seen[outline.label(i), text] += 1
     return seen
 
 
