@@ -183,14 +183,17 @@ class PageModel:
         for i, (before, kind, _) in enumerate(outline.tags):
             holder, owner, name = outline.holder[i], outline.owner[i], outline.names[i]
             if words := len(before.split()):
-                scores.append(-words if hidden[holder] else words)
+                # Hidden text neither extends a region nor cuts it in two.
+                scores.append(0 if hidden[holder] else words)
                 texts.append(None if hidden[holder] else before)
                 ends.append(False)
             if kind in ("skip", "end"):
                 continue
             if kind == "open":
                 hidden[i] = hidden[holder] or self.hides(outline, i)
-            if outline.inside[owner]:
+            if hidden[owner]:
+                scores.append(0)
+            elif outline.inside[owner]:
                 scores.append(-TAG_COST)
             else:
                 scores.append(-TAG_COST - 2 * max(0.0, self.odds(outline.label(i))))
