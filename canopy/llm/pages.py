@@ -169,7 +169,7 @@ class PageModel:
         if i in outline.kept or outline.names[i] in ("html", "body", "main"):
             return False
         if outline.inside[i] or _is_aside(element):
-            return _is_aside(element) and self.odds(element) > 0
+            return _is_aside(element) and (outline.inside[i] or self.odds(element) > 0)
         return "." in element and not self.counts.get(element, (0, 0))[0] and self.odds(element) > 0
 
     def main_text(self, page: str) -> str:
@@ -227,13 +227,23 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def _count_elements(page: str) -> Counter:
     """Occurrences of every tag inside and outside the marked article; its own tags lie outside.
 
-    Elements that hold the article count as inside.
+    Elements that hold the article count as inside.  Expected asides lie
+    outside even within the article, and so does what they hold; only plain
+    tags in them are not counted, as they are the same everywhere.
     """
     seen: Counter = Counter()
     outline = Outline(page)
-    for i, (_, kind, _) in enumerate(outline.tags):
-        if kind in ("open", "close"):
-            owner = outline.owner[i]
+    aside = {-1: False}
+    for i, (_, kind, element) in enumerate(outline.tags):
+        if kind not in ("open", "close"):
+            continue
+        owner, within = outline.owner[i], aside[outline.holder[i]]
+        if kind == "open":
+            aside[i] = within or (i not in outline.kept and _is_aside(element))
+        if aside[owner]:
+            if kind == "open" and (not within or "." in element):
+                seen[element, False] += 1
+        else:
             text = outline.inside[owner] or (owner in outline.kept and owner not in outline.articles)
             seen[outline.label(i), text] += 1
     return seen
