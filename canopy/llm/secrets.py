@@ -91,9 +91,10 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     several = parts.where(F.size("_weak") > 0).where(F.size("_weak") + F.size("base") > 1)
     rows = several.select("_row", F.explode(F.concat("_weak", "base")).alias("p")).select("_row", "p", role.alias("role"))
     low, high = F.floor((F.col("p.start") - scope) / scope), F.floor((F.col("p.end") + scope) / scope)
-    # A weak part asks in the cell where it starts; every part answers in all cells within reach.
+    # A weak part asks in all cells it touches; every part answers in all cells within reach.
+    touched = F.sequence(F.floor(F.col("p.start") / scope), F.floor(F.col("p.end") / scope))
     asking = rows.where(F.col("p.rank") >= len(KINDS)).select(
-        "_row", F.col("p").alias("w"), F.col("role").alias("w_role"), F.floor(F.col("p.start") / scope).alias("cell")
+        "_row", F.col("p").alias("w"), F.col("role").alias("w_role"), F.explode(touched).alias("cell")
     )
     answers = rows.select("_row", F.col("p").alias("o"), F.col("role").alias("o_role"), F.explode(F.sequence(low, high)).alias("cell"))
     near = (F.col("o.start") - F.col("w.end") <= scope) & (F.col("w.start") - F.col("o.end") <= scope)
