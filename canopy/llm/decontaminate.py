@@ -3,8 +3,8 @@
 An item may differ from the passage in a document by a share of its length,
 its error budget.  If the item is cut into one piece more than the budget,
 at least one piece must occur unchanged.  One automaton finds the pieces of all
-items in a single pass over each text; around every hit the best edit distance
-of the whole item is computed with bit-parallel columns.
+items in a single pass over each text; in the stretches around the hits the best
+edit distance of the whole item is computed with bit-parallel columns.
 
 The items are the stated query set.  They are read in blocks of bounded size,
 and the documents are scanned once per block.
@@ -92,7 +92,8 @@ class ItemFinder:
         """Index of every item found, with its least distance."""
         body = normalized(text)
         found: dict[int, int] = {}
-        reached: dict[int, int] = {}
+        # Stretches around the hits of every item, apart from each other and in the text's order.
+        stretches: dict[int, list[tuple[int, int]]] = {}
         for end, (length, places) in self.automaton.iter(body):
             for i, start in places:
                 _, item, errors = self.items[i]
@@ -103,13 +104,19 @@ class ItemFinder:
                     found[i] = 0
                     continue
                 low, high = max(0, begin - errors), begin + len(item) + errors
-                # Hits of one passage follow each other; only new text is checked again.
-                if high <= reached.get(i, -1):
-                    continue
-                reached[i] = high + errors
-                distance = best_distance(item, body[low : high + errors])
-                if distance <= errors:
-                    found[i] = min(distance, found.get(i, distance))
+                # A later hit can reach further left, so stretches that meet become one.
+                near = stretches.setdefault(i, [])
+                while near and near[-1][1] >= low:
+                    left, right = near.pop()
+                    low, high = min(low, left), max(high, right)
+                near.append((low, high))
+        for i, near in stretches.items():
+            if found.get(i) == 0:
+                continue
+            _, item, errors = self.items[i]
+            distance = min(best_distance(item, body[low:high]) for low, high in near)
+            if distance <= errors:
+                found[i] = distance
         return found
 
 
