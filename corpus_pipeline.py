@@ -39,27 +39,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
-def _with_id(docs: DataFrame) -> DataFrame:
-    """Documents without a ``doc_id`` are told apart by their text."""
-    return docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a written ``_row`` number, as a ``doc_id`` can be missing or shared."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of near duplicates.
 
-    Null, empty and blank texts are one group.  Of repeated rows one stays.
+    Null, empty and blank texts are one group.  Of repeated rows one stays, and
+    different texts stay even if they share a ``doc_id``.
     """
-    keyed = _with_id(docs)
-    groups = near_duplicates(keyed, key="_id")
-    others = groups.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
-    return keyed.join(others, "_id", "left_anti").dropDuplicates(["_id"]).select(*docs.columns)
+    numbered = _numbered(docs)
+    # Documents without a ``doc_id`` are ordered by their text.
+    order = F.struct(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(numbered.select(order.alias("_id"), "text"), key="_id")
+    others = groups.where(F.col("_id") != F.col("component_id")).select(F.col("_id.row").alias("_row"))
+    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark, not even with a few edits."""
-    keyed = _with_id(docs)
-    holders = find_items(keyed, read_table(spark, sf_dir, "benchmark"), key="_id").select("_id").distinct()
-    return keyed.join(holders, "_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    holders = find_items(numbered, read_table(spark, sf_dir, "benchmark"), key="_row").select("_row").distinct()
+    return numbered.join(holders, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_every_stage_takes_effect(spark, folder):
     assert {p.doc_id for p in pieces} == set(kept[3])
 
 
+def test_texts_that_share_a_number_are_judged_apart(spark, folder):
+    rows = [document(1, ENGLISH[0]), document(1, ENGLISH[1]), document(1, ENGLISH[0]), document(1, f"{ENGLISH[2]} {ITEM}")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    apart = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(r.text for r in apart.collect()) == sorted([*ENGLISH[:2], f"{ENGLISH[2]} {ITEM}"])
+    clean = corpus_pipeline.drop_benchmark_documents(spark, apart, folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(ENGLISH[:2])
+
+
 def test_no_documents_give_no_sequences(spark, folder, tmp_path):
     for table in ("documents", "benchmark"):
         spark.read.parquet(f"{folder}/{table}.parquet").where("false").write.parquet(f"{tmp_path}/{table}.parquet")
