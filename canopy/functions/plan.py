@@ -30,6 +30,14 @@ from canopy.session import materialize
 FIT_PARTITIONS = 32
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """``df`` written once and read back, for the small side of a join.
 

@@ -16,6 +16,7 @@ TABLES = [
     "run_records",
     "listener_events",
     "documents",
+    "labels",
 ]
 
 
