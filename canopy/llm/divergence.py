@@ -30,7 +30,7 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 # Counts that a task holds before it hands them on.
-HELD_COUNTS = 400_000
+HELD_COUNTS = 800_000
 
 # Terms are runs of ASCII letters and of all characters beyond ASCII; only A-Z change to lower case.
 _TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
@@ -92,11 +92,17 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``docs`` holding it and ``n`` occurrences, over all documents."""
+    """``lang``, ``source``, ``term``, ``docs`` holding it and ``n`` occurrences, over all documents.
+
+    Tasks have summed their counts by now, so rows are dealt by language and
+    term at once; totals per term then need no further shuffle.
+    """
     distinct = collapse_copies(docs).select("lang", F.col("text").cast("binary").alias("text"), "copies")
     counted = distinct.mapInArrow(_count_batches, "lang string, source string, term binary, docs long, n long")
     return (
-        counted.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+        counted.withColumn("term", F.col("term").cast("string"))
+        .repartition("lang", "term")
+        .groupBy("lang", "source", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     )
 
@@ -184,14 +190,15 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     rows.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = materialize(count_terms(docs), "term-counts")
-    kept = (
-        counted.groupBy("lang", "term")
-        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
+    # One row per source, so no window grows with the documents.
+    everywhere = Window.partitionBy("lang", "term")
+    counts = materialize(
+        count_terms(docs)
+        .select("lang", "source", "term", "n", F.sum("n").over(everywhere).alias("lang_n"), F.sum("docs").over(everywhere).alias("docs"))
         .where(F.col("docs") >= min_docs)
-        .drop("docs")
+        .drop("docs"),
+        "term-counts",
     )
-    counts = materialize(counted.drop("docs").join(kept, ["lang", "term"]), "kept-terms")
     langs = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms"))
     sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used"))
     groups = materialize(
