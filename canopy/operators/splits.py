@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import fixed_layout, lookup, null_safe_join, running_total
+from canopy.functions.plan import FIT_PARTITIONS, fixed_layout, lookup, null_safe_join, running_total
 from canopy.functions.points import TRAINING_COLUMNS, inputs_valid, prepared_columns
 from canopy.session import materialize, output_path
 from canopy.sources import files as files_source
@@ -100,16 +100,19 @@ def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.1, s
     return kept.select(*group, *content)
 
 
-def partition_profile(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+def partition_profile(
+    spark: SparkSession, folder: str, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Partitions of the loaded training split and rows per partition.
 
     ``num_partitions`` is the partition count of the loaded frame as the
-    training job caches it (a fixed number of partitions), which
+    training job caches it (``partitions``, whatever the data), which
     is what a run record stores; the row figures come from one grouped count by
     partition id, so partitions with no rows show up only in
     ``empty_partitions``.
     """
-    train = fixed_layout(sample_points(spark, folder, fraction, columns=["GpsTime"])).where(F.col("split") == "train")
+    loaded = fixed_layout(sample_points(spark, folder, fraction, columns=["GpsTime"]), partitions)
+    train = loaded.where(F.col("split") == "train")
     num_partitions = train.rdd.getNumPartitions()
     per_partition = train.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_rows"))
     summary = per_partition.agg(

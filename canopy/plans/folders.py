@@ -2,11 +2,16 @@
 
 A file sample of such folders skips whole files, which the one large point
 table cannot offer.
+
+Every publication is a version in a folder of its own.  When all its files are
+written, a small file beside the versions is switched to name it, so readers
+see either the old files or the new ones and never a mix.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 
@@ -21,6 +26,9 @@ from canopy.sources import files as files_source
 from canopy.sources import tables
 from canopy.sources.storage import new_file, shared_folder
 
+# Names the version that readers should use.
+CURRENT = "CURRENT"
+
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """The stretches of a sorted batch that belong to one split and tile."""
@@ -68,17 +76,28 @@ def _write_tiles(root: str):
 def publish_split_folders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every point into ``<split>/<tile_id>.parquet`` of each split that lists its tile; one row per file.
 
-    ``out_dir`` must be mounted on every executor and hold no split folder yet:
-    nothing is deleted, so each publication takes a new folder and never mixes
-    with an older one.  A tile is one file and therefore one task, which
-    streams the tile's rows and never holds them all.
+    ``out_dir`` must be mounted on every executor.  The files replace those of
+    an earlier publication there: ``published_folder`` names the newest
+    complete version.  Older versions stay until someone deletes them, as
+    readers may still have them open.  A tile is one file and therefore one
+    task, which streams the tile's rows and never holds them all.
     """
-    root = shared_folder(output_path(spark, out_dir, "split-folders") if out_dir is None else out_dir)
-    taken = [s for s in files_source.SPLITS if os.path.exists(os.path.join(root, s))]
-    if taken:
-        raise FileExistsError(f"{root} already holds {', '.join(taken)}; publish to a new folder")
+    root = shared_folder(output_path(spark, None, "split-folders") if out_dir is None else out_dir)
+    version = f"version-{uuid.uuid4().hex}"
     files = files_source.data_files(tables.listing(spark, folder))
     rows = files_source.points_in_splits(tables.points(spark, folder), files)
     ordered = rows.repartition("split", "tile_id").sortWithinPartitions("split", "tile_id")
-    written = ordered.mapInArrow(_write_tiles(root), "path string, split string, tile_id long, rows long")
-    return materialize(written, "published-files")
+    target = os.path.join(root, version)
+    written = materialize(
+        ordered.mapInArrow(_write_tiles(target), "path string, split string, tile_id long, rows long"), "published-files"
+    )
+    with new_file(os.path.join(root, CURRENT)) as name, open(name, "w", encoding="utf-8") as out:
+        out.write(version)
+    return written
+
+
+def published_folder(root: str) -> str:
+    """The folder with the train, val and test folders of the newest publication under ``root``."""
+    root = shared_folder(root)
+    with open(os.path.join(root, CURRENT), encoding="utf-8") as named:
+        return os.path.join(root, named.read())

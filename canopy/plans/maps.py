@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import lookup, null_safe_join
+from canopy.functions.plan import FIT_PARTITIONS, lookup, null_safe_join
 from canopy.functions.points import TRAINING_COLUMNS
 from canopy.operators.points import valid
 from canopy.operators.runs import SWEEP_FRACTIONS
@@ -15,7 +15,10 @@ from canopy.sources import tables
 
 
 def class_recall_by_fraction(
-    spark: SparkSession, folder: str, fractions: tuple[float, ...] = tuple(SWEEP_FRACTIONS)
+    spark: SparkSession,
+    folder: str,
+    fractions: tuple[float, ...] = tuple(SWEEP_FRACTIONS),
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Recall per class on the whole val and test splits of forests fitted on growing file samples.
 
@@ -28,7 +31,7 @@ def class_recall_by_fraction(
     for i, fraction in enumerate(fractions):
         train = valid(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"))
         seen.append(train.groupBy("code").agg(F.count(F.lit(1)).alias("train_rows")).withColumn("sample_fraction", F.lit(fraction)))
-        scored = predict(fit_forest(train), scored).select(*kept, F.col("prediction").alias(f"_p{i}"))
+        scored = predict(fit_forest(train, partitions=partitions), scored).select(*kept, F.col("prediction").alias(f"_p{i}"))
         kept = scored.columns
     right = [F.count(F.when(F.col(f"_p{i}") == F.col("label"), 1)).alias(f"_h{i}") for i in range(len(fractions))]
     counts = scored.groupBy("split", "code").agg(F.count(F.lit(1)).alias("support"), *right)
@@ -47,13 +50,16 @@ def class_recall_by_fraction(
     )
 
 
-def land_cover_map(spark: SparkSession, folder: str, cell: float = 10.0, fraction: float = 0.1) -> DataFrame:
+def land_cover_map(
+    spark: SparkSession, folder: str, cell: float = 10.0, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Most common predicted and surveyed class of every square ground cell of side ``cell`` metres.
 
     Points are counted per cell and class before anything is compared, so a
     dense cell is reduced inside each scan task.  Ties go to the smaller code.
     """
-    model = fit_forest(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"))
+    train = sampled_rows(spark, folder, fraction).where(F.col("split") == "train")
+    model = fit_forest(train, partitions=partitions)
     pts = tables.points(spark, folder, TRAINING_COLUMNS)
     x, y = F.get("xyz", F.lit(0)), F.get("xyz", F.lit(1))
     # NaN is larger than every number, so both comparisons leave it out.

@@ -29,7 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.plan import fixed_layout
+from canopy.functions.plan import FIT_PARTITIONS, fixed_layout
 from canopy.functions.points import MODEL_FEATURES, TRAINING_COLUMNS, prepared_columns
 from canopy.operators.points import valid
 from canopy.operators.splits import sample_points
@@ -83,18 +83,25 @@ def labelled(points: DataFrame, keep: list[str] = ()) -> DataFrame:
 
 
 def fit_forest(
-    train: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED, persist: bool = True
+    train: DataFrame,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    seed: int = SEED,
+    persist: bool = True,
+    partitions: int = FIT_PARTITIONS,
 ) -> PipelineModel:
     """Fit the pipeline on prepared training points, persisting them for the passes of the fit.
 
     Only rows whose seven inputs are all valid are fitted on, so the height
     scaler sees exactly the rows the forest does.  Pass ``persist=False`` when
-    the caller has already persisted the rows.
+    the caller has already persisted the rows.  ``partitions`` is the number of
+    tasks of each pass: raise it with the data, and keep it where forests are to
+    be the same.
     """
     train = valid(train)
     if not persist:
         return forest_pipeline(trees, depth, seed).fit(train)
-    cached = fixed_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = fixed_layout(train, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(trees, depth, seed).fit(cached)
     finally:
@@ -143,11 +150,17 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_predict(
-    spark: SparkSession, folder: str, fraction: float = 0.1, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+    spark: SparkSession,
+    folder: str,
+    fraction: float = 0.1,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    seed: int = SEED,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Fit the forest on the sampled train split and predict the valid sampled test points."""
     rows = sampled_rows(spark, folder, fraction)
-    model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
+    model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed, partitions=partitions)
     scored = predict(model, rows.where(F.col("split") == "test"))
     return scored.select("tile_id", "GpsTime", F.col("code").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
@@ -161,6 +174,7 @@ def batch_scoring(
     trees: int = TREES,
     depth: int = DEPTH,
     seed: int = SEED,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Score every valid point of a whole split with a forest fitted on the sampled train split.
 
@@ -168,7 +182,7 @@ def batch_scoring(
     (``out_dir/predictions`` or a scratch folder) and read back.
     """
     train = sampled_rows(spark, folder, fraction).where(F.col("split") == "train")
-    model = fit_forest(train, trees, depth, seed)
+    model = fit_forest(train, trees, depth, seed, partitions=partitions)
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("split") == split)
     pts = tables.points(spark, folder, [*ID_COLUMNS, *TRAINING_COLUMNS])
     rows = labelled(files_source.points_in_splits(pts, files), ["split", *ID_COLUMNS])
@@ -189,6 +203,7 @@ def cv_grid_search(
     folds: int = 5,
     seed: int = SEED,
     parallelism: int | None = None,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Cross-validated accuracy of every (trees, depth) pair on the sampled train split.
 
@@ -209,7 +224,7 @@ def cv_grid_search(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed,
         parallelism=parallelism or spark.sparkContext.defaultParallelism,
     )
-    cached = fixed_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = fixed_layout(train, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = cv.fit(cached)
     finally:
@@ -240,29 +255,39 @@ select tile_id, GpsTime, z_raw, case when coalesce(s, 0) <> 0 then z_raw / s els
 
 
 def scored_sample(
-    spark: SparkSession, folder: str, fraction: float = 0.1, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+    spark: SparkSession,
+    folder: str,
+    fraction: float = 0.1,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    seed: int = SEED,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Fit on the sampled train split and score all valid val and test points."""
     rows = sampled_rows(spark, folder, fraction)
-    model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
+    model = fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed, partitions=partitions)
     return predict(model, sampled_rows(spark, folder, 1.0).where(F.col("split").isin("val", "test")))
 
 
-def confusion_matrix(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, folder: str, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Scored points per split, true class and predicted class, to see which classes are confused."""
-    scored = scored_sample(spark, folder, fraction)
+    scored = scored_sample(spark, folder, fraction, partitions=partitions)
     return scored.groupBy(
         "split", F.col("code").alias("label"), F.col("prediction").cast("int").alias("prediction")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def class_metrics(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+def class_metrics(
+    spark: SparkSession, folder: str, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Per split and class: support, predictions, hits, recall, precision and F1 of the forest.
 
     Built from the confusion matrix, which has at most one row per split and
     pair of classes, so the per-class totals are aggregates of a small table.
     """
-    matrix = confusion_matrix(spark, folder, fraction)
+    matrix = confusion_matrix(spark, folder, fraction, partitions)
     truth = matrix.groupBy("split", "label").agg(
         F.sum("rows").alias("support"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))).alias("hits")
     )
@@ -284,10 +309,12 @@ def class_metrics(spark: SparkSession, folder: str, fraction: float = 0.1) -> Da
     return out.withColumn("f1", f1)
 
 
-def feature_importance(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, folder: str, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Impurity-based importance of each model input in the forest fitted on the sampled train split."""
     rows = sampled_rows(spark, folder, fraction)
-    fitted = fit_forest(rows.where(F.col("split") == "train"))
+    fitted = fit_forest(rows.where(F.col("split") == "train"), partitions=partitions)
     importances = fitted.stages[-1].featureImportances.toArray()
     data = [(name, float(importances[i])) for i, name in enumerate(MODEL_FEATURES)]
     return spark.createDataFrame(data, "feature string, importance double")

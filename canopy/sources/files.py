@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import lookup, running_total
+from canopy.functions.times import on_utc_clock
 from canopy.sources import tables
 
 SPLITS = ("train", "val", "test")
@@ -141,7 +142,7 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
         F.lit(None).cast("bigint").alias("tile_id"),
         "path",
         "length",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        on_utc_clock(F.col("modificationTime")).alias("modified_at"),
     )
 
 

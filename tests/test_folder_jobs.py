@@ -17,8 +17,7 @@ def test_training_opens_only_sampled_files(spark, small, tmp_path):
     published = folders.publish_split_folders(spark, small, root)
     written = {r["split"]: r["sum(rows)"] for r in published.groupBy("split").sum("rows").collect()}
     assert written == {r["split"]: r["rows"] for r in splits.split_counts(spark, small).collect()}
-    with pytest.raises(FileExistsError):
-        folders.publish_split_folders(spark, small, root)
+    root = folders.published_folder(root)
     # Made up: files that no Parquet reader could open, last in path order or not data files.
     for name in ("zzz.parquet", "a.PARQUET", "_SUCCESS"):
         with open(os.path.join(root, "train", name), "w") as out:
@@ -31,6 +30,25 @@ def test_training_opens_only_sampled_files(spark, small, tmp_path):
     assert found["train"]["accuracy"] is None and 0 <= found["val"]["accuracy"] <= 1
     record = json.loads((tmp_path / "out" / "lcrf-e8g-x2-f0.1.json").read_text())
     assert [s["split"] for s in record["splits"]] == ["train", "val", "test"]
+    ingested = records.ingest_record_folder(spark, str(tmp_path / "out"), str(tmp_path / "runs")).collect()
+    assert [(r.run_name, r.train_count) for r in ingested] == [("lcrf-e8g-x2-f0.1", found["train"]["rows"])]
+
+
+def test_a_second_publication_replaces_the_first(spark, small, tmp_path):
+    root, tables = str(tmp_path / "splits"), str(tmp_path / "tables")
+    first = folders.publish_split_folders(spark, small, root).collect()
+    before = folders.published_folder(root)
+    # The same listing, with the points of one tile gone.
+    gone = first[0].tile_id
+    spark.read.parquet(f"{small}/tile_files.parquet").write.parquet(f"{tables}/tile_files.parquet")
+    points = spark.read.parquet(f"{small}/lidar_points.parquet").where(f"tile_id <> {gone}")
+    points.write.parquet(f"{tables}/lidar_points.parquet")
+    second = {r.path for r in folders.publish_split_folders(spark, tables, root).collect()}
+    now = folders.published_folder(root)
+    assert now != before and second == {r.path for r in first if r.tile_id != gone}
+    assert {f"{s}/{n}" for s in os.listdir(now) for n in os.listdir(f"{now}/{s}")} == second
+    # A reader of the first version still finds all its files.
+    assert all(os.path.exists(f"{before}/{r.path}") for r in first)
 
 
 # Made-up log of one application: two rolled files, with one task line in both and twice in the second.
@@ -73,6 +91,21 @@ def test_rolled_logs_fill_the_records_of_their_runs(spark, tmp_path):
     assert again.where("filled").count() == 0
 
 
+def test_times_around_a_change_of_clocks(spark, tmp_path):
+    # Made-up line: 05:30 and 06:30 UTC are both half past one in New York on this day.
+    line = {"Event": "SparkListenerApplicationStart", "App ID": "a", "App Name": "made-up"}
+    day = 1730592000000
+    lines = [{**line, "Timestamp": day + minutes * 60_000} for minutes in (330, 390)]
+    (tmp_path / "log").write_text("\n".join(map(json.dumps, lines)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = read_event_log(spark, str(tmp_path)).selectExpr("cast(event_time as string) as t").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r.t for r in found) == ["2024-11-03 05:30:00", "2024-11-03 06:30:00"]
+
+
 def test_records_never_land_in_a_folder_named_like_a_scheme(spark, small, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     for uri in ("s3a://bucket/x", "hdfs://host/x", "hdfs:/x"):

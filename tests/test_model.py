@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.functions import plan
 from canopy.operators import splits
-from canopy.plans import model, training
+from canopy.plans import maps, model, training
 from table_checks import data_root, duck
 
 
@@ -124,3 +126,38 @@ def test_feature_importances_sum_to_one(spark, folder):
     rows = model.feature_importance(spark, folder).collect()
     assert [r.feature for r in rows] == ["z", "Intensity", "Red", "Green", "Blue", "Infrared", "ndvi"]
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+
+
+def test_phases_of_a_run_are_timed_and_recorded(spark, folder, tmp_path):
+    found = training.training_phase_times(spark, folder, results_dir=str(tmp_path), partitions=5).collect()
+    assert [r.phase for r in found] == ["load_train", "load_val", "load_test", "fit", "score_val", "score_test"]
+    record = json.loads((tmp_path / "lcrf-e8g-x2-f0.1.json").read_text())
+    assert [(p["phase"], p["rows"], p["seconds"]) for p in record["phases"]] == [(r.phase, r.rows, r.seconds) for r in found]
+    assert sum(r.seconds for r in found) <= record["total_time_sec"] + 0.05
+    loaded = {r["split"]: r["rows"] for r in splits.split_counts(spark, folder, 0.1).collect()}
+    assert {r.phase[5:]: r.rows for r in found[:3]} == loaded
+    # Running the phases apart changes neither the forest nor its accuracy.
+    usual = training.run_training(spark, folder, results_dir=str(tmp_path / "usual"), partitions=5)
+    same = ["train_count", "val_count", "test_count", "num_partitions", "val_accuracy", "test_accuracy"]
+    assert [usual[c] for c in same] == [record[c] for c in same] and usual["num_partitions"] == 5
+
+
+def test_forest_jobs_fit_on_the_partitions_they_are_given(spark, folder, monkeypatch):
+    seen = []
+
+    def layout(df, partitions):
+        seen.append(partitions)
+        return plan.fixed_layout(df, partitions)
+
+    for module in (model, training, splits):
+        monkeypatch.setattr(module, "fixed_layout", layout)
+    jobs = [
+        model.train_predict, model.batch_scoring, model.confusion_matrix, model.class_metrics, model.feature_importance,
+        training.train_evaluate_run, maps.land_cover_map, splits.partition_profile,
+        partial(model.cv_grid_search, trees=(2,), depths=(2,), folds=2), partial(training.fraction_sweep, fractions=[0.1]),
+        partial(maps.class_recall_by_fraction, fractions=(0.1,)),
+    ]
+    for job in jobs:
+        seen.clear()
+        job(spark, folder, partitions=3)
+        assert seen == [3], job
