@@ -8,7 +8,7 @@ that window.
 Every task packs the documents of its own input partition in bounded buffers,
 so neither texts nor tokens are shuffled and no window spans two tasks.
 Windows that a buffer could not fill well are taken apart and packed again
-with the next buffer.
+with the next buffer, a few times at most.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ END_ID = 0
 BUFFER_PIECES = 10_000
 # Share of a window that may stay empty before the last buffer.
 SLACK = 0.01
+# How often a piece may be packed again; its window is then closed as it is, so that a buffer never grows.
+MAX_WAITS = 3
 CACHED_WORDS = 400_000
 
 # The split pattern that belongs to byte-level BPE vocabularies of this family.
@@ -142,41 +144,31 @@ def best_fit(lengths: list[int], window: int) -> list[list[int]]:
     return windows
 
 
-def pack_documents(
-    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", window: int = WINDOW
-) -> DataFrame:
-    """One row per piece: ``key``, start, length, ids, doc_tokens, sequence_id, offset.
-
-    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` on the
-    machine that submits the job.  Each document's ids end with ``END_ID``;
-    ``ids`` holds a piece's ids as little-endian 32-bit integers, ``start`` its
-    place in the document and ``offset`` its place in the sequence.  A sequence
-    shorter than the window is padded by the reader, unless its length is a
-    power of two.  Null and empty texts have the end id alone, repeated rows
-    are packed each, other columns are not returned, and no documents give no
-    rows.
-    """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+def packer(
+    definition: Broadcast, window: int, fields: list[tuple[str, pa.DataType]]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that packs one partition's (document, text) batches into rows of ``fields``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(definition.value)
         sequence = TaskContext.get().partitionId() << 36
-        waiting: list[tuple] = []
+        # Pieces, and how often each was packed before.
+        waiting: list[tuple[tuple, int]] = []
         rows: list[tuple] = []
 
         def close(last: bool) -> None:
             nonlocal sequence, waiting
             again = []
-            for members in best_fit([p[2] for p in waiting], window):
-                filled = sum(waiting[i][2] for i in members)
-                if not last and window - filled > SLACK * window:
-                    again += [waiting[i] for i in members]
+            for members in best_fit([piece[2] for piece, _ in waiting], window):
+                chosen = [waiting[i] for i in members]
+                filled = sum(piece[2] for piece, _ in chosen)
+                if not last and window - filled > SLACK * window and all(waits < MAX_WAITS for _, waits in chosen):
+                    again += [(piece, waits + 1) for piece, waits in chosen]
                     continue
                 offset = 0
-                for i in members:
-                    rows.append((*waiting[i], sequence, offset))
-                    offset += waiting[i][2]
+                for piece, _ in chosen:
+                    rows.append((*piece, sequence, offset))
+                    offset += piece[2]
                 sequence += 1
             waiting = again
 
@@ -195,7 +187,7 @@ def pack_documents(
                     rows.append((doc, start, window, ids[4 * start : 4 * (start + window)], total, sequence, 0))
                     sequence += 1
                 if full < total:
-                    waiting.append((doc, full, total - full, ids[4 * full :], total))
+                    waiting.append(((doc, full, total - full, ids[4 * full :], total), 0))
                 if len(waiting) >= room:
                     close(last=False)
                     # Pieces that found no good partner must not fill the whole buffer.
@@ -205,6 +197,26 @@ def pack_documents(
         close(last=True)
         yield batch()
 
+    return pack
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", window: int = WINDOW
+) -> DataFrame:
+    """One row per piece: ``key``, start, length, ids, doc_tokens, sequence_id, offset.
+
+    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` on the
+    machine that submits the job.  Each document's ids end with ``END_ID``;
+    ``ids`` holds a piece's ids as little-endian 32-bit integers, ``start`` its
+    place in the document and ``offset`` its place in the sequence.  A sequence
+    shorter than the window is padded by the reader, unless its length is a
+    power of two.  Null and empty texts have the end id alone, repeated rows
+    are packed each, other columns are not returned, and no documents give no
+    rows.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
     key_type = column_type(docs, key)
     numbers = ("doc_tokens", "sequence_id", "offset")
     fields = [
@@ -216,7 +228,7 @@ def pack_documents(
     ]
     source = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
     packed = source.mapInArrow(
-        pack,
+        packer(definition, window, fields),
         f"doc {key_type.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long,"
         " offset long",
     )

@@ -31,8 +31,9 @@ PRIOR = 5.0
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<skip>script|style|noscript|template|svg|title|textarea|select|iframe)\b.*?(?:</(?P=skip)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-z][^>]*>|<[!?][^>]*>",
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    # A tag that never ends runs to the end of the page, as in browsers.
+    r"|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -102,6 +103,7 @@ class Outline:
         # Expected asides around and including an element, and the closest header around it.
         asides, header = {-1: 0}, {-1: -1}
         stack: list[int] = []
+        unclosed: Counter = Counter()
         for i, (name, (_, kind, element)) in enumerate(zip(self.names, self.tags)):
             top = owner = stack[-1] if stack else -1
             if kind == "open":
@@ -110,9 +112,13 @@ class Outline:
                 header[i] = i if _is_header(element) else header[top]
                 if name not in VOID:
                     stack.append(i)
-            elif kind == "close" and any(self.names[k] == name for k in stack):
-                while self.names[owner := stack.pop()] != name:
-                    pass
+                    unclosed[name] += 1
+            elif kind == "close" and unclosed[name]:
+                while True:
+                    owner = stack.pop()
+                    unclosed[self.names[owner]] -= 1
+                    if self.names[owner] == name:
+                        break
             self.holder.append(top)
             self.owner.append(owner)
 

@@ -2,26 +2,27 @@
 
 Emails, IP addresses, payment cards and phone numbers that satisfy the fixed
 rules are always reported.  Looser patterns propose further candidates, such
-as a card number with one wrong digit or a phone number without its country
-code.  Boosted trees score a candidate by its format and the text around it,
-and a threshold calibrated per kind decides which are reported as well.
-
-The trees learn from a bounded sample of documents, where a candidate counts
-as positive when a fixed rule confirms it; what the rule itself tests is not
-among the features.  They are then written out as column expressions, so
-scoring needs no shuffle and no Python.
+as an address written with ``[at]`` and ``[dot]``, a card number with a typing
+error or a phone number without its country code.  Boosted trees score a
+candidate by its format and the text around it, and a threshold calibrated per
+kind decides which are reported as well.
+
+The trees learn from made-up examples of data in disguise and of look-alikes,
+so a document is judged alike in whatever table it stands.  They are then
+written out as column expressions, so scoring needs no shuffle and no Python.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import unused_name
+from canopy.llm.piiexamples import made_up_examples
 from canopy.llm.spans import joined, labelled, run_start, with_matches
 from canopy.sources.tables import documents
 
@@ -36,19 +37,20 @@ RULES = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Further proposals.  A card proposal is any run the card rule looks at.
+# Further proposals; what a fixed rule finds is left to it.
+_AT, _DOT = r"(?:@|\x20?[\[(](?i:at)[\])]\x20?)", r"(?:\.|\x20?[\[(](?i:dot|\.)[\])]\x20?)"
 PROPOSALS = {
-    "email": rf"{run_start(_LOCAL)}{_LOCAL}++(?:@|\x20?[\[(]at[\])]\x20?){_LABEL}"
-    rf"(?:(?:\.|\x20?[\[(]dot[\])]\x20?){_LABEL})*+",
+    "email": rf"{run_start(_LOCAL)}{_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})*+",
+    "ip": rf"{run_start('[0-9]')}[0-9]++(?:\x20?[\[(](?i:dot|\.)[\])]\x20?[0-9]++){{3}}+",
+    "card": RULES["card"] + r"|(?<![0-9])[0-9]{4}(?:[\x20./_-]{1,3}+[0-9]{4}){3}+(?![0-9])",
     "phone": r"(?<![0-9A-Za-z.-])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?"
     r"[0-9]{3,4}[\x20.-][0-9]{4}(?![0-9A-Za-z-])",
 }
 
-SAMPLE_DOCS = 20_000
-TREES = 10
-DEPTH = 3
-PRECISION = 0.95
-MIN_SUPPORT = 20
+EXAMPLES = 8_000
+TREES = 20
+DEPTH = 4
+PRECISION = 0.97
 
 
 def _digits(match: Column) -> Column:
@@ -67,38 +69,41 @@ def is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _words(text: Column, words: str) -> Column:
-    return F.lower(text).rlike(words).cast("double")
-
-
 def _features(kind: Column, s: Column) -> list[Column]:
-    """Format and context of one candidate; no checksum, country code or domain dot."""
-    body = F.regexp_replace(s["match"], r"^\+[0-9]{1,3}[\x20.-]?", "")
-    first = F.substring(s["after"], 1, 1)
-    last = F.substring(s["before"], -1, 1)
+    """Format and context of one candidate."""
+    match, digits = s["match"], _digits(s["match"])
+    tests = [
+        *[kind == k for k in KINDS],
+        match.rlike(r"^\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"),
+        match.rlike(rf"{_DOT}[A-Za-z]{{2,}}$"),
+        match.rlike(r"[\[(]"),
+        match.rlike(r"(?:^|[^0-9])(?:[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]|[0-9]{4,})(?:[^0-9]|$)"),
+        match.rlike("^[3-6]"),
+        (kind == "card") & F.call_function("luhn_check", digits),
+        F.substring(s["before"], -1, 1).rlike(r"[\p{L}0-9_=/\"']"),
+        F.substring(s["after"], 1, 1).rlike(r"[\p{L}0-9_=/\"']"),
+    ]
+    cues = [
+        "mail|contact|write|from",
+        "card|visa|master|amex|pay|credit",
+        "tel|phone|call|fax|mobil|cell",
+        "host|server|address|ping|login|logged",
+        r"order|invoice|isbn|serial|version|section|build|part|ref|\bid\b",
+    ]
     return [
-        *[(kind == k).cast("double") for k in ("email", "card", "phone")],
-        F.length(body).cast("double"),
-        F.length(_digits(body)).cast("double"),
-        F.length(F.regexp_replace(body, r"[^\x20-]", "")).cast("double"),
-        F.length(F.regexp_replace(body, r"[^()]", "")).cast("double"),
-        F.length(F.regexp_replace(body, "[^A-Za-z]", "")).cast("double"),
-        body.rlike(r"[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$").cast("double"),
-        last.rlike(r"[\p{L}0-9_=/\"']").cast("double"),
-        first.rlike(r"[\p{L}0-9_=/\"']").cast("double"),
-        _words(s["before"], "mail|contact|write|from|to:"),
-        _words(s["before"], "card|visa|master|amex|pay|credit"),
-        _words(s["before"], "tel|phone|call|fax|mobil|cell"),
-        _words(s["before"], r"order|invoice|isbn|serial|version|ref|id\b|no\."),
+        *[test.cast("double") for test in tests],
+        *[F.lower(s["before"]).rlike(words).cast("double") for words in cues],
+        F.length(match).cast("double"),
+        F.length(digits).cast("double"),
     ]
 
 
 @dataclass
 class SpanModel:
-    """Trees as nested (feature, threshold, low, high) tuples with their weights."""
+    """Trees as nested (feature, threshold, low, high) tuples with their weights, and thresholds in percent."""
 
     trees: list[tuple[float, object]] = field(default_factory=list)
-    thresholds: dict[str, float] = field(default_factory=dict)
+    thresholds: dict[str, int] = field(default_factory=dict)
 
     def margin(self, features: list[Column]) -> Column:
         def value(node: object) -> Column:
@@ -128,79 +133,65 @@ def _read_tree(lines: list[str]) -> object:
     return int(index), float(threshold), low, _read_tree(lines)
 
 
-def _proposals(df: DataFrame, text: str) -> DataFrame:
-    patterns = {"_email": PROPOSALS["email"], "_card": RULES["card"], "_phone": PROPOSALS["phone"]}
-    return with_matches(df, text, patterns)
-
-
 def _confirmed(kind: str, match: Column) -> Column:
     """Whether the whole proposal satisfies the kind's rule."""
     return match.rlike(f"^(?:{RULES[kind]})$") & is_valid(kind, match)
 
 
-def fit_span_model(docs: DataFrame, text: str = "text", sample_docs: int = SAMPLE_DOCS) -> SpanModel:
-    """Fit the trees and calibrate one threshold per kind on about ``sample_docs`` documents.
+def example_candidates(spark: SparkSession, count: int, seed: int = 1) -> DataFrame:
+    """``kind``, ``label``, ``part`` (0 or 1) and ``features`` of the candidates in made-up examples.
 
-    Documents are sampled by a hash of their text.  Half of the candidates fit
-    the trees, the other half set the thresholds: the lowest score above which
-    at least ``PRECISION`` of ``MIN_SUPPORT`` or more candidates are confirmed.
-    A kind that never reaches that precision, or a sample with candidates of
-    only one outcome, adds nothing to the fixed rules.
+    They are proposed just like those of documents.  One partition keeps their
+    order, and with it the fitted trees, the same on any cluster.
     """
-    rows = docs.count()
-    share = min(1.0, sample_docs / rows) if rows else 1.0
-    sample = docs.select(F.col(f"`{text}`").alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    )
-    found = _proposals(sample, "text").select(
-        F.explode(
-            F.concat(
-                *[
-                    F.transform(
-                        F.col(f"_{kind}"),
-                        lambda s: F.struct(
-                            F.lit(kind).alias("kind"),
-                            F.array(*_features(F.lit(kind), s)).alias("x"),
-                            _confirmed(kind, s["match"]).cast("double").alias("label"),
-                            F.xxhash64(s["match"]).alias("hash"),
-                        ),
-                    )
-                    for kind in ("email", "card", "phone")
-                ]
+    rows = spark.createDataFrame(made_up_examples(count, seed), "text string, of string, label double").coalesce(1)
+    found = with_matches(rows, "text", {f"found_{k}": p for k, p in PROPOSALS.items()})
+    candidates = F.concat(
+        *[
+            F.transform(
+                F.filter(F.col(f"found_{kind}"), lambda s: (F.col("of") == kind) & ~_confirmed(kind, s["match"])),
+                lambda s: F.struct(F.lit(kind).alias("kind"), F.array(*_features(F.lit(kind), s)).alias("features")),
             )
-        ).alias("c")
+            for kind in KINDS
+        ]
     )
-    width = len(_features(F.lit(""), F.struct(*[F.lit("").alias(n) for n in ("match", "before", "after")])))
-    names = [f"x{i}" for i in range(width)]
-    table = found.select(
-        "c.kind", "c.label", "c.hash", *[F.get("c.x", F.lit(i)).alias(name) for i, name in enumerate(names)]
-    ).persist()
+    part = F.pmod(F.xxhash64("text"), F.lit(2)).alias("part")
+    return found.select("label", part, F.explode(candidates).alias("c")).select("c.kind", "label", "part", "c.features")
+
+
+def fit_span_model(spark: SparkSession, examples: int = EXAMPLES) -> SpanModel:
+    """Fit the trees and calibrate one threshold per kind on ``examples`` made-up texts.
+
+    Half of them fit the trees, the other half set the thresholds: the lowest
+    score above which ``PRECISION`` of the candidates are personal data.
+    """
+    table = example_candidates(spark, examples).persist()
     try:
-        fit_rows = table.where(F.pmod("hash", F.lit(2)) == 0)
-        if fit_rows.select("label").distinct().count() < 2:
-            return SpanModel()
-        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(fit_rows)
-        fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False).fit(assembled)
-        trees = [
-            (float(weight), _read_tree(tree.toDebugString.splitlines()[1:]))
-            for weight, tree in zip(fitted.treeWeights, fitted.trees)
-        ]
-        model = SpanModel(trees)
-        scored = table.where(F.pmod("hash", F.lit(2)) == 1).select(
-            "kind", "label", F.floor(model.score([F.col(n) for n in names]) * 100).alias("level")
-        )
-        levels = scored.groupBy("kind", "level").agg(F.count("*").alias("n"), F.sum("label").alias("hits")).collect()
+        rows = table.where("part = 0").select(array_to_vector("features").alias("features"), "label")
+        fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False).fit(rows)
+        model = read_model(fitted)
+        width = fitted.numFeatures
+        level = F.floor(model.score([F.get("features", F.lit(i)) for i in range(width)]) * 100)
+        scored = table.where("part = 1").groupBy("kind", level.alias("level"))
+        levels = scored.agg(F.count("*").alias("n"), F.sum("label").alias("hits")).collect()
     finally:
         table.unpersist()
     for kind in KINDS:
         total = hits = 0.0
         for row in sorted((r for r in levels if r["kind"] == kind), key=lambda r: -r["level"]):
             total, hits = total + row["n"], hits + row["hits"]
-            if total >= MIN_SUPPORT and hits >= PRECISION * total:
-                model.thresholds[kind] = row["level"] / 100
+            if hits >= PRECISION * total:
+                model.thresholds[kind] = row["level"]
     return model
 
 
+def read_model(fitted: GBTClassificationModel) -> SpanModel:
+    """The fitted trees, without thresholds."""
+    return SpanModel(
+        [(float(w), _read_tree(tree.toDebugString.splitlines()[1:])) for w, tree in zip(fitted.treeWeights, fitted.trees)]
+    )
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add ``base`` and ``added``: arrays of (start, rank, end, kind) spans of every text.
 
@@ -210,33 +201,24 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     repeated rows are treated alike; columns named ``base`` or ``added`` are
     replaced.
     """
-    columns = [c for c in docs.columns if c not in ("base", "added")]
-    kept = [F.col(f"`{c}`") for c in columns]
-    source = docs.select(*kept)
-    ruled = with_matches(source, text, {f"_rule_{k}": p for k, p in RULES.items()})
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base", "added")]
+    rules = {kind: unused_name(docs, f"rule_{kind}") for kind in KINDS}
+    ruled = with_matches(docs.select(*kept), text, {rules[k]: p for k, p in RULES.items()})
     base = F.concat(
         *[
-            labelled(F.filter(F.col(f"_rule_{kind}"), lambda s: is_valid(kind, s["match"])), kind, rank)
+            labelled(F.filter(F.col(rules[kind]), lambda s: is_valid(kind, s["match"])), kind, rank)
             for rank, kind in enumerate(KINDS)
         ]
     )
-    active = [k for k in PROPOSALS if k in model.thresholds]
+    more = {kind: unused_name(docs, f"more_{kind}") for kind in KINDS if kind in model.thresholds}
     proposed = with_matches(
-        ruled.select(*kept, "_rule_card", F.array_sort(base).alias("base")),
-        text,
-        {f"_more_{k}": PROPOSALS[k] for k in active},
+        ruled.select(*kept, F.array_sort(base).alias("base")), text, {name: PROPOSALS[k] for k, name in more.items()}
     )
-    sources = {k: F.col(f"_more_{k}") for k in active}
-    if "card" in model.thresholds:
-        sources["card"] = F.col("_rule_card")
     added = [F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")]
-    for kind, found in sources.items():
-        threshold = math.floor(model.thresholds[kind] * 100)
+    for kind, name in more.items():
         passing = F.filter(
-            found,
-            lambda s: (
-                F.floor(model.score(_features(F.lit(kind), s)) * 100) >= threshold
-            )
+            F.col(name),
+            lambda s: (F.floor(model.score(_features(F.lit(kind), s)) * 100) >= model.thresholds[kind])
             & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
         )
         added.append(labelled(passing, kind, KINDS.index(kind)))
@@ -247,39 +229,35 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Replace every found span of ``text`` by its kind in brackets, such as ``[EMAIL]``.
 
     Overlapping spans become one replacement named after the first.  All other
-    columns, and texts without spans, stay as they are.
+    columns, and texts without spans, stay as they are; null and empty texts
+    have none, and repeated rows are treated alike.
     """
     columns = docs.columns
-    found = find_personal_data(docs.withColumn("_text", F.col(f"`{text}`")), model, "_text")
-    spans = F.array_sort(F.concat("base", "added"))
-    body = F.col("_text")
+    # Columns named like the spans' would be replaced, so the row travels as one column.
+    whole = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("body"))
+    found = find_personal_data(whole, model, "body").select("row", "body", F.array_sort(F.concat("base", "added")).alias("spans"))
+    body = F.col("body")
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))
 
     def step(acc: Column, s: Column) -> Column:
         between = F.substring(body, acc["end"] + 1, s["start"] - acc["end"])
-        return F.when(s["start"] < acc["end"], F.struct(acc["done"].alias("done"), F.greatest(acc["end"], s["end"]).alias("end"))).otherwise(
-            F.struct(
-                F.concat(acc["done"], between, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("done"),
-                s["end"].alias("end"),
-            )
-        )
+        replaced = F.concat(acc["done"], between, F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return F.when(
+            s["start"] < acc["end"],
+            F.struct(acc["done"].alias("done"), F.greatest(acc["end"], s["end"]).alias("end")),
+        ).otherwise(F.struct(replaced.alias("done"), s["end"].alias("end")))
 
-    clean = F.aggregate(
-        F.col("_spans"), start, step, lambda acc: F.concat(acc["done"], F.substring(body, acc["end"] + 1, F.length(body)))
-    )
-    listed = found.withColumn("_spans", spans)
-    return listed.select(
-        *[
-            F.when(F.size("_spans") > 0, clean).otherwise(body).alias(text) if c == text else F.col(f"`{c}`")
-            for c in columns
-        ]
-    )
+    def finish(acc: Column) -> Column:
+        return F.concat(acc["done"], F.substring(body, acc["end"] + 1, F.length(body)))
+
+    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(body)
+    return found.select(*[clean.alias(c) if c == text else F.col(f"row.`{c}`") for c in columns])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and checksum of the rule-based spans, and all spans."""
     docs = documents(spark, folder, ["doc_id", "text"])
-    found = find_personal_data(docs, fit_span_model(docs))
+    found = find_personal_data(docs, fit_span_model(spark))
     return found.select(
         "doc_id",
         *[

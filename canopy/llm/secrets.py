@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import unused_name
 from canopy.llm.spans import joined, labelled, run_start, with_matches
 from canopy.session import materialize
 from canopy.sources.tables import documents
@@ -54,9 +55,11 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     texts have no spans, repeated rows are treated alike, and columns named
     ``base`` or ``added`` are replaced.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "base", "added")]
+    kept = [c for c in docs.columns if c not in (text, "base", "added")]
+    # The other columns travel as one, so that none can have the name of a helper; it must not be empty.
+    row = F.struct(F.lit(0).alias(unused_name(docs, "none")), *[F.col(f"`{c}`") for c in kept])
     patterns = {f"_{k}": p for k, p in (RULES | WEAK_RULES).items()}
-    matched = with_matches(docs.select(*kept, F.col(f"`{text}`").alias("_text")), "_text", patterns, context=0)
+    matched = with_matches(docs.select(row.alias("row"), F.col(f"`{text}`").alias("_text")), "_text", patterns, context=0)
     base = F.concat(
         *[
             labelled(F.filter(F.col(f"_{kind}"), lambda s: is_valid(kind, s["match"])), kind, rank)
@@ -66,14 +69,16 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     weak = F.concat(*[labelled(F.col(f"_{kind}"), kind, 3 + i) for i, kind in enumerate(WEAK_KINDS)])
     # Written once: the links below need one fixed row number per document.
     parts = materialize(
-        matched.select(*kept, F.array_sort(base).alias("base"), weak.alias("_weak")).withColumn(
+        matched.select("row", F.array_sort(base).alias("base"), weak.alias("_weak")).withColumn(
             "_row", F.monotonically_increasing_id()
         ),
         "secret-parts",
     )
     linked = _linked(parts, scope)
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    return parts.join(linked, "_row", "left").select(*kept, "base", F.coalesce("added", nothing).alias("added"))
+    return parts.join(linked, "_row", "left").select(
+        *[F.col(f"row.`{c}`") for c in kept], "base", F.coalesce("added", nothing).alias("added")
+    )
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import unused_name
 from canopy.session import materialize
 from canopy.sources.tables import documents
 
@@ -62,21 +63,20 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: int = SHARDS) -> D
         "shards",
     )
     slices = placed.count() // (shards * SLICE_ROWS) + 1
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
-    sliced = placed.withColumn("_order", order).withColumn("_slice", F.pmod("_order", F.lit(slices)))
-    counts = sliced.groupBy("shard", "_slice").agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "shard", "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
-    )
-    local = F.row_number().over(Window.partitionBy("shard", "_slice").orderBy("_order")) - 1
+    order, part, rows, before, local = (unused_name(df, n) for n in ("order", "slice", "rows", "offset", "local"))
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+    sliced = placed.withColumn(order, digest).withColumn(part, F.pmod(order, F.lit(slices)))
+    counts = sliced.groupBy("shard", part).agg(F.count("*").alias(rows))
+    earlier = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", part, F.coalesce(F.sum(rows).over(earlier), F.lit(0)).alias(before))
+    place = F.row_number().over(Window.partitionBy("shard", part).orderBy(order)) - 1
     return (
-        sliced.withColumn("_local", local)
-        .join(offsets, ["shard", "_slice"])
+        sliced.withColumn(local, place)
+        .join(offsets, ["shard", part])
         .select(
             *[F.col(f"`{c}`") for c in columns],
             "shard",
-            (F.col("_offset") + F.col("_local")).cast("long").alias("slot"),
+            (F.col(before) + F.col(local)).cast("long").alias("slot"),
             "grown_shard",
         )
     )
