@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.plan import unused_name
 from canopy.llm.decontaminate import find_items
 from canopy.llm.language import UNKNOWN, fit_language_model, identify_languages
 from canopy.llm.packing import pack_documents
@@ -39,9 +40,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a written ``_row`` number, as a ``doc_id`` can be missing or shared."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a written row number and its column's name, as a ``doc_id`` can be missing or shared."""
+    number = unused_name(docs, "row_number")
+    return materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents"), number
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,31 +52,40 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and blank texts are one group.  Of repeated rows one stays, and
     different texts stay even if they share a ``doc_id``.
     """
-    numbered = _numbered(docs)
+    numbered, number = _numbered(docs)
     # Documents without a ``doc_id`` are ordered by their text.
-    order = F.struct(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), F.col("_row").alias("row"))
-    groups = near_duplicates(numbered.select(order.alias("_id"), "text"), key="_id")
-    others = groups.where(F.col("_id") != F.col("component_id")).select(F.col("_id.row").alias("_row"))
-    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
+    order = F.struct(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), F.col(number).alias("row"))
+    groups = near_duplicates(numbered.select(order.alias("id"), "text"), key="id")
+    others = groups.where(F.col("id") != F.col("component_id")).select(F.col("id.row").alias(number))
+    return numbered.join(others, number, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark, not even with a few edits."""
-    numbered = _numbered(docs)
-    holders = find_items(numbered, read_table(spark, sf_dir, "benchmark"), key="_row").select("_row").distinct()
-    return numbered.join(holders, "_row", "left_anti").select(*docs.columns)
+    """Documents that hold no item of the benchmark, not even with a few edits.
+
+    Null and empty texts hold none and stay; repeated rows are judged alike.
+    """
+    numbered, number = _numbered(docs)
+    holders = find_items(numbered, read_table(spark, sf_dir, "benchmark"), key=number).select(number).distinct()
+    return numbered.join(holders, number, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind in brackets and ``n_chars`` to match."""
-    clean = redact(docs, fit_span_model(docs))
+    """All documents, with personal data replaced by its kind in brackets and ``n_chars`` to match.
+
+    Null and empty texts stay as they are, and so does every repeated row.
+    """
+    clean = redact(docs, fit_span_model(spark))
     if "n_chars" not in docs.columns:
         return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens as pieces of sequences, by the tokenizer in the folder ``TOKENIZER_DIR`` names."""
+    """The documents' tokens as pieces of sequences, by the tokenizer in the folder ``TOKENIZER_DIR`` names.
+
+    Null and empty texts give their end token alone; repeated rows are packed each.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
