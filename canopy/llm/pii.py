@@ -47,8 +47,12 @@ PROPOSALS = {
     r"[0-9]{3,4}[\x20.-][0-9]{4}(?![0-9A-Za-z-])",
 }
 
-EXAMPLES = 8_000
-TREES = 20
+# Every match of a kind's rule, or of its proposals, holds one of these characters.
+RULE_SIGNS = {"email": "@", "ip": ".", "phone": "+"}
+PROPOSAL_SIGNS = {"email": "@[(", "ip": "[("}
+
+EXAMPLES = 6_000
+TREES = 10
 DEPTH = 4
 PRECISION = 0.97
 
@@ -203,7 +207,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base", "added")]
     rules = {kind: unused_name(docs, f"rule_{kind}") for kind in KINDS}
-    ruled = with_matches(docs.select(*kept), text, {rules[k]: p for k, p in RULES.items()})
+    ruled = with_matches(docs.select(*kept), text, {rules[k]: p for k, p in RULES.items()}, signs={rules[k]: c for k, c in RULE_SIGNS.items()})
     base = F.concat(
         *[
             labelled(F.filter(F.col(rules[kind]), lambda s: is_valid(kind, s["match"])), kind, rank)
@@ -212,7 +216,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     )
     more = {kind: unused_name(docs, f"more_{kind}") for kind in KINDS if kind in model.thresholds}
     proposed = with_matches(
-        ruled.select(*kept, F.array_sort(base).alias("base")), text, {name: PROPOSALS[k] for k, name in more.items()}
+        ruled.select(*kept, F.array_sort(base).alias("base")),
+        text,
+        {name: PROPOSALS[k] for k, name in more.items()},
+        signs={name: PROPOSAL_SIGNS[k] for k, name in more.items() if k in PROPOSAL_SIGNS},
     )
     added = [F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")]
     for kind, name in more.items():

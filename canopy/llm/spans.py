@@ -12,6 +12,8 @@ and use possessive quantifiers, which Java matches without recursion.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,15 @@ def run_start(char_class: str) -> str:
     return rf"(?:\G|(?<!{char_class}))"
 
 
-def _pieces(text: Column, pattern: str) -> Column:
-    """Text before, inside and after each match, in turn (matches at odd positions)."""
-    clean = F.translate(F.coalesce(text, F.lit("")), MARK, "\x02")
-    return F.split(F.regexp_replace(clean, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
+def _pieces(text: Column, pattern: str, signs: str = "") -> Column:
+    """Text before, inside and after each match, in turn (matches at odd positions); one piece if there is none."""
+    # Most texts have no match, or no separator of their own, and need not be copied.
+    clean = F.when(text.contains(MARK), F.translate(text, MARK, "\x02")).otherwise(text)
+    cut = F.split(F.regexp_replace(clean, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
+    found = text.rlike(pattern)
+    if signs:
+        found = reduce(Column.__or__, [text.contains(sign) for sign in signs]) & found
+    return F.when(found, cut).otherwise(F.array(F.lit("")))
 
 
 def _starts(lengths: Column) -> Column:
@@ -65,16 +72,22 @@ def _starts(lengths: Column) -> Column:
 SPAN_TYPE = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
 
 
-def with_matches(df: DataFrame, text: str, patterns: dict[str, str], context: int = 24) -> DataFrame:
+def with_matches(
+    df: DataFrame, text: str, patterns: dict[str, str], context: int = 24, signs: dict[str, str] | None = None
+) -> DataFrame:
     """Add one array column of matches per pattern.
 
     ``patterns`` maps new column names to Java patterns.  Each match has its
     ``start``, ``end``, matched string and up to ``context`` characters of
     text on either side (up to the neighbouring match).  Null text has none.
+    ``signs`` may give characters of which every match holds at least one, so
+    that texts without them need no search.
     """
     kept = [F.col(f"`{c}`") for c in df.columns]
     # Pieces are used several times below, so they are a column of their own.
-    cut = df.select(*kept, *[_pieces(F.col(f"`{text}`"), p).alias(f"_pieces_{name}") for name, p in patterns.items()])
+    cut = df.select(*kept, *[
+        _pieces(F.col(f"`{text}`"), p, (signs or {}).get(name, "")).alias(f"_pieces_{name}") for name, p in patterns.items()
+    ])
     sized = cut.select(
         *kept,
         *[F.col(f"_pieces_{name}") for name in patterns],
