@@ -9,6 +9,7 @@ from canopy.functions.plan import FIT_PARTITIONS, lookup, null_safe_join
 from canopy.functions.points import TRAINING_COLUMNS
 from canopy.operators.points import valid
 from canopy.operators.runs import SWEEP_FRACTIONS
+from canopy.operators.separation import distance_to_training, tile_extents
 from canopy.plans.model import fit_forest, labelled, predict, sampled_rows
 from canopy.sources import files as files_source
 from canopy.sources import tables
@@ -83,3 +84,28 @@ def land_cover_map(
         F.sum(F.when(F.col("side") == "label", F.col("n"))).alias("points"),
         most_common("label"), most_common("predicted"), F.sum("hits").alias("hits"),
     )
+
+
+def tile_recall(
+    spark: SparkSession, folder: str, fraction: float = 0.1, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
+    """Recall on every val and test tile beside its distance from the nearest tile the forest learned from.
+
+    A recall that falls with the distance means that accuracy near the training
+    area says little about other places.
+    """
+    listing = tables.listing(spark, folder)
+    model = fit_forest(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"), partitions=partitions)
+    files = files_source.data_files(listing).where(F.col("split").isin("val", "test"))
+    pts = tables.points(spark, folder, ["tile_id", *TRAINING_COLUMNS])
+    rows = valid(labelled(files_source.points_in_splits(pts, files), ["split", "tile_id"]))
+    right = F.count(F.when(F.col("prediction") == F.col("label"), 1))
+    counts = lookup(
+        predict(model, rows).groupBy("split", "tile_id").agg(F.count(F.lit(1)).alias("points"), right.alias("hits"))
+    )
+    learned = files_source.sampled_files(listing, fraction).where((F.col("split") == "train") & F.col("tile_id").isNotNull())
+    extents = lookup(tile_extents(tables.points(spark, folder, ["tile_id", "xyz"])))
+    near = distance_to_training(counts, learned, extents)
+    return counts.join(near, "tile_id", "left").select(
+        "split", "tile_id", "points", "hits", (F.col("hits") / F.col("points")).alias("recall"), "nearest_train_tile", "distance_m"
+    )
