@@ -7,7 +7,7 @@ import os
 import random
 
 import pytest
-from canopy.operators import separation, surroundings
+from canopy.operators import separation, stray, surroundings
 
 from table_checks import check_against_sql, data_root
 
@@ -25,6 +25,25 @@ def test_split_separation_matches_sql(spark, folder):
     check_against_sql(separation.split_separation(spark, folder), folder, separation.SPLIT_SEPARATION_SQL)
 
 
+def test_stray_points_match_sql_and_leave_the_rest(spark, folder, tmp_path):
+    found = stray.stray_point_filter(spark, folder, out_dir=str(tmp_path))
+    check_against_sql(found, folder, stray.STRAY_POINT_FILTER_SQL)
+    whole, cleaned = spark.read.parquet(f"{folder}/lidar_points.parquet"), spark.read.parquet(f"{tmp_path}/cleaned_points")
+    assert cleaned.count() + found.count() == whole.count() and cleaned.exceptAll(whole).count() == 0
+
+
+def test_stray_positions_equal_brute_force(spark):
+    rng = random.Random(4)
+    # A dense lump, thin air around it, and points on a grid whose distances equal the radius.
+    rows = {tuple(rng.gauss(0, s) for _ in range(3)) for s in [0.3] * 300 + [6.0] * 300}
+    rows |= {(100.0 + 2 * i, 2.0 * j, 0.0) for i in range(5) for j in range(5)} | {(1e300, -1e300, 0.0), (50.0, 0.0, 0.0)}
+    table = spark.createDataFrame(sorted(rows), "x double, y double, z double")
+    for radius, least in ((2.0, 3), (0.7, 1), (2.0, 5)):
+        near = {a: sum(a != b and round(math.dist(a, b) * 1000) <= radius * 1000 for b in rows) for a in rows if abs(a[0]) < 1e9}
+        expected = {a: n for a, n in near.items() if n < least} | {(1e300, -1e300, 0.0): 0}
+        assert {(r.x, r.y, r.z): r.neighbours for r in stray.stray_positions(table, radius, least).collect()} == expected
+
+
 def points_table(spark, folder, rows):
     table = spark.createDataFrame(rows, "tile_id long, GpsTime double, xyz array<double>")
     table.write.parquet(f"{folder}/lidar_points.parquet")

@@ -8,7 +8,8 @@ from itertools import product
 import numpy as np
 import pytest
 from canopy.operators import scaling, separation
-from canopy.plans import areas, maps, model
+from canopy.plans import areas, maps, model, profiles
+from canopy.sources import files
 from canopy.streaming import scoring
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -103,3 +104,21 @@ def test_recall_of_tiles_beside_their_distance(spark, small):
     labels = model.sampled_rows(spark, small, 1.0).groupBy("split", "label").count().toPandas()
     for split, hits in tenth.groupby("split").hits.sum().items():
         assert hits > labels[labels.split == split]["count"].max()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_profile_of_several_deliveries(spark, tables, tmp_path):
+    folder, store = os.path.join(data_root(), tables), str(tmp_path / "profile")
+    points = spark.read.parquet(f"{folder}/lidar_points.parquet")
+    tiles = files.split_tiles(files.data_files(spark.read.parquet(f"{folder}/tile_files.parquet")))
+    new = [profiles.add_new_tiles(points, tiles.where(f"tile_id % 3 <= {lot}"), store) for lot in (0, 1, 2, 2)]
+    assert sum(new) == tiles.select("tile_id").distinct().count() and new[-1] == 0
+    found = {(r.split, r.label): r for r in profiles.read_profile(spark, store).collect()}
+    exact = points.join(tiles, "tile_id").selectExpr("split", "Classification as label", "get(xyz, 2) as z", "PointSourceId as line")
+    for key, rows in exact.toPandas().groupby(["split", "label"]):
+        r, z = found.pop(key), np.sort(rows.z.dropna())
+        assert r.points == len(rows) and abs(r.lines - rows.line.nunique()) <= 0.05 * rows.line.nunique() + 0.5
+        for part, value in ((0.5, r.median_z), (0.99, r.p99_z)):
+            low, high = np.searchsorted(z, value, "left") + 1, np.searchsorted(z, value, "right")
+            assert low <= high and low - 0.01 * len(z) - 1 <= part * len(z) <= high + 0.01 * len(z) + 1
+    assert not found
