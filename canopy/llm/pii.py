@@ -207,7 +207,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base", "added")]
     rules = {kind: unused_name(docs, f"rule_{kind}") for kind in KINDS}
-    ruled = with_matches(docs.select(*kept), text, {rules[k]: p for k, p in RULES.items()}, signs={rules[k]: c for k, c in RULE_SIGNS.items()})
+    ruled = with_matches(
+        docs.select(*kept),
+        text,
+        {rules[k]: p for k, p in RULES.items()},
+        signs={rules[k]: c for k, c in RULE_SIGNS.items()},
+    )
     base = F.concat(
         *[
             labelled(F.filter(F.col(rules[kind]), lambda s: is_valid(kind, s["match"])), kind, rank)
