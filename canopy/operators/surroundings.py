@@ -68,6 +68,27 @@ def ground_heights(heights: DataFrame) -> DataFrame:
     )
 
 
+def located_points(spark: SparkSession, folder: str, columns: list[str] = ()) -> DataFrame:
+    """Points with three finite coordinates ``x``, ``y`` and ``z``, and other ``columns`` of the table."""
+    points = tables.points(spark, folder, ["xyz", *columns])
+    return points.select(*columns, *[axis(i).alias(c) for i, c in enumerate("xyz")]).where(
+        "x is not null and y is not null and z is not null"
+    )
+
+
+def ground_around(points: DataFrame, side: float = CELL) -> DataFrame:
+    """``ground`` around each ground cell ``cell_x``, ``cell_y`` of ``side`` metres that holds one of the ``points``."""
+    places = points.select(cell(F.col("x"), side).alias("cell_x"), cell(F.col("y"), side).alias("cell_y"), "z")
+    heights = places.groupBy("cell_x", "cell_y", "z").agg(F.count(F.lit(1)).alias("n"))
+    return lookup(ground_heights(materialize(heights, "cell-heights")))
+
+
+def above_ground(points: DataFrame, ground: DataFrame, side: float = CELL) -> DataFrame:
+    """``points`` with the ``ground`` around them and their ``height`` above it."""
+    placed = points.withColumns({"cell_x": cell(F.col("x"), side), "cell_y": cell(F.col("y"), side)})
+    return placed.join(ground, ["cell_x", "cell_y"]).drop("cell_x", "cell_y").withColumn("height", F.col("z") - F.col("ground"))
+
+
 def height_above_ground(spark: SparkSession, folder: str, side: float = CELL) -> DataFrame:
     """Height of every located point above the ground around it, which unlike elevation means the same everywhere.
 
@@ -75,14 +96,8 @@ def height_above_ground(spark: SparkSession, folder: str, side: float = CELL) ->
     point and the eight cells around it, whatever the tile or class.  Points
     without three finite coordinates are left out.
     """
-    points = tables.points(spark, folder, ["tile_id", "GpsTime", "xyz"]).select(
-        "tile_id", "GpsTime", cell(axis(0), side).alias("cell_x"), cell(axis(1), side).alias("cell_y"), axis(2).alias("z")
-    )
-    points = points.where("cell_x is not null and cell_y is not null and z is not null")
-    heights = materialize(points.groupBy("cell_x", "cell_y", "z").agg(F.count(F.lit(1)).alias("n")), "cell-heights")
-    return points.join(lookup(ground_heights(heights)), ["cell_x", "cell_y"]).select(
-        "tile_id", "GpsTime", "z", "ground", (F.col("z") - F.col("ground")).alias("height")
-    )
+    points = located_points(spark, folder, ["tile_id", "GpsTime"])
+    return above_ground(points, ground_around(points, side), side).select("tile_id", "GpsTime", "z", "ground", "height")
 
 
 HEIGHT_ABOVE_GROUND_SQL = """

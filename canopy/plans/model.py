@@ -43,12 +43,12 @@ SEED = 62
 ID_COLUMNS = ["tile_id", "GpsTime", "PointSourceId"]
 
 
-def feature_stages() -> list:
-    """Assembler, scaler and assembler that turn prepared points into the forest's ``features``."""
+def feature_stages(extra: tuple[str, ...] = ()) -> list:
+    """Assembler, scaler and assembler that turn prepared points, with ``extra`` inputs, into the forest's ``features``."""
     return [
         VectorAssembler(inputCols=["z_raw"], outputCol="z_vec", handleInvalid="skip"),
         StandardScaler(inputCol="z_vec", outputCol="z", withMean=False, withStd=True),
-        VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="skip"),
+        VectorAssembler(inputCols=[*MODEL_FEATURES, *extra], outputCol="features", handleInvalid="skip"),
     ]
 
 
@@ -56,7 +56,7 @@ LABEL_INDEX = "label_index"
 INDEX_PREDICTION = "label_prediction"
 
 
-def forest_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> Pipeline:
+def forest_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED, extra: tuple[str, ...] = ()) -> Pipeline:
     indexer = StringIndexer(
         inputCol="label", outputCol=LABEL_INDEX, stringOrderType="alphabetAsc", handleInvalid="keep"
     )
@@ -64,7 +64,7 @@ def forest_pipeline(trees: int = TREES, depth: int = DEPTH, seed: int = SEED) ->
         labelCol=LABEL_INDEX, featuresCol="features", predictionCol=INDEX_PREDICTION,
         numTrees=trees, maxDepth=depth, seed=seed,
     )
-    return Pipeline(stages=[*feature_stages(), indexer, forest])
+    return Pipeline(stages=[*feature_stages(extra), indexer, forest])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
