@@ -7,13 +7,16 @@ them.  A search skips the far side of a node when the triangle inequality,
 tightened by ``factor``, says that nothing there can be among the best; factor
 1 searches exactly.
 
-Vectors are dealt to shards of bounded size and queries to blocks.  One task
-answers one block on one shard, and the best of all shards are merged.
+Vectors are dealt to shards of bounded size.  A task reads a shard, builds its
+tree and then answers the queries one batch after another, so only queries
+travel to many tasks.  A tree is built anew for every ``BLOCK_ROWS`` queries,
+which bounds the length of a task.  The best of all shards are merged.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from canopy.sources.tables import read_table
 NEIGHBOURS = 20
 FACTOR = 1.0
 SHARD_ROWS = 20_000
-BLOCK_ROWS = 4_000
+BLOCK_ROWS = 1_000_000
 LEAF = 256
 # Queries compared with a leaf at once, which bounds memory.
 STEP = 512
@@ -163,33 +166,48 @@ def nearest(
     shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(asked / BLOCK_ROWS))
     longest = (longest or 0.0) * (1 + 1e-9)
 
-    def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        """Each row once in its own group and in every group of the other side."""
-        mine = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(own)
-        return df.select("id", "v", F.size("v").alias("size"), mine, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
     groups = ["size", "shard", "block"]
-    indexed = dealt(rows, "shard", shards, "block", blocks).groupBy(*groups)
-    asking = dealt(rows.where("asks"), "block", blocks, "shard", shards).groupBy(*groups)
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)).cast("int") for count in (shards, blocks))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    size = F.size("v").alias("size")
+    indexed = rows.select("id", "v", size, shard.alias("shard"), every(blocks).alias("block"), F.lit(False).alias("asks"))
+    asking = rows.where("asks").select("id", "v", size, every(shards).alias("shard"), block.alias("block"), "asks")
+    # In each group the vectors of the shard come before the queries.
+    dealt = indexed.unionByName(asking).repartition(shards * blocks, *groups).sortWithinPartitions(*groups, "asks")
     fields = [("query_id", to_arrow_type(kind)), ("id", to_arrow_type(kind)), ("score", pa.float64())]
 
-    def table(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = part.column("id").to_numpy()
-        flat = part.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return ids, flat.reshape(len(ids), -1) if len(ids) else flat.reshape(0, 1)
-
-    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema(fields)
-        if not left.num_rows or not right.num_rows:
-            return schema.empty_table()
-        (ids, points), (query_ids, queries) = table(left), table(right)
-        search = Search(VantageTree(points, longest), ids, queries, query_ids, k, factor)
-        at, place = np.nonzero(search.scores > -np.inf)
-        columns = [query_ids[at], ids[search.rows[at, place]], search.scores[at, place]]
-        return pa.table([pa.array(c, t) for c, (_, t) in zip(columns, fields)], schema=schema)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parts, tree, ids = None, [], None, None
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in (*groups, "asks")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                if start == end:
+                    continue
+                part = batch.slice(start, end - start)
+                own, asks = tuple(keys[:3, start].tolist()), bool(keys[3, start])
+                if own != group:
+                    group, parts, tree = own, [], None
+                numbers = part.column("id").to_numpy()
+                vectors = part.column("v").flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), -1)
+                if not asks:
+                    parts.append((numbers, vectors))
+                    continue
+                if not parts:
+                    continue
+                if tree is None:
+                    ids = np.concatenate([p[0] for p in parts])
+                    tree = VantageTree(np.concatenate([p[1] for p in parts]), longest)
+                search = Search(tree, ids, vectors, numbers, k, factor)
+                at, place = np.nonzero(search.scores > -np.inf)
+                columns = [numbers[at], ids[search.rows[at, place]], search.scores[at, place]]
+                yield pa.record_batch([pa.array(c, t) for c, (_, t) in zip(columns, fields)], schema=pa.schema(fields))
 
     name = kind.simpleString()
-    found = indexed.cogroup(asking).applyInArrow(answer, f"query_id {name}, id {name}, score double")
+    found = dealt.mapInArrow(answer, f"query_id {name}, id {name}, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
 

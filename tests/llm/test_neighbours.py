@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from canopy.llm import neighbours
 from pyspark.sql import functions as F
 
 
-def test_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [1_000_000, 10])
+def test_neighbours_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(900, 6)).astype(np.float32)
     vectors[100:500] = vectors[100]
