@@ -151,9 +151,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 values = np.repeat(values, np.minimum(times, 2))
                 shard = (values % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(groups + 1))
-                values = short(values[order], groups)
-                out += [(home, i, values[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                found_in, first = np.unique(shard[order], return_index=True)
+                parts = np.split(short(values[order], groups), first[1:])
+                out += [(home, i, part) for i, part in zip(found_in.tolist(), parts)]
             yield to_batch(out, fields)
 
     def shared(part: pa.Table) -> pa.Table:
@@ -167,7 +167,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         twice[1:] |= equal
         twice[:-1] |= equal
         values, home = values[twice], home[twice]
-        out = [(int(h), shard, np.unique(values[home == h])) for h in np.unique(home)]
+        order = np.argsort(home, kind="stable")
+        homes, first = np.unique(home[order], return_index=True)
+        out = [(h, shard, np.unique(own)) for h, own in zip(homes.tolist(), np.split(values[order], first[1:]))]
         fields = [("home", pa.int32()), ("shard", pa.int32()), ("anchors", pa.list_(pa.int32()))]
         return pa.Table.from_batches([to_batch(out, fields)])
 
@@ -227,8 +229,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             out.append((home, -1, [], [], b"", [], at[:, 0].astype(np.int32), at[:, 1], at[:, 2].astype(np.int32)))
             stretches, values, owners = list(numbers), np.array(anchor, np.int64), np.array(owner, np.int64)
             shard = (values.view(np.uint64) % np.uint64(groups)).astype(np.int64)
-            for i in np.unique(shard).tolist():
-                own = np.flatnonzero(shard == i)
+            order = np.argsort(shard, kind="stable")
+            shards, first = np.unique(shard[order], return_index=True)
+            for i, own in zip(shards.tolist(), np.split(order, first[1:])):
                 # Stretches with one anchor are alike and compress well side by side.
                 own = own[np.argsort(values[own], kind="stable")]
                 body = packed([stretches[j] for j in own.tolist()])
