@@ -101,12 +101,17 @@ def _is_first_key(bit: Column, differing: Column, max_bits: int) -> Column:
 
 
 def linked_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints in ``mark`` that differ in at most ``max_bits`` bits."""
+    """Pairs ``a`` < ``b`` of distinct fingerprints in ``mark`` that differ in at most ``max_bits`` bits.
+
+    Spark takes the index, which has a row per bit, for as small as the
+    fingerprints it is made of.  The join is therefore told to shuffle, so that
+    the index never gathers in one process to be broadcast.
+    """
     index = marks.select("mark", F.explode(_index_keys(F.col("mark"), max_bits)).alias("k")).select("mark", "k.bit", "k.rest")
     left, right = index.withColumnRenamed("mark", "a"), index.withColumnRenamed("mark", "b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     close = (F.bit_count(differing) <= max_bits) & _is_first_key(F.col("bit"), differing, max_bits)
-    return left.join(right, ["bit", "rest"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
+    return left.join(right.hint("merge"), ["bit", "rest"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicates(

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import corpus_pipeline
 import pyarrow as pa
 import pytest
-from canopy.llm import packing, pages, pii, secrets, sharding
+from canopy.llm import packing, pages, pii, secrets, sharding, simhash
 from canopy.llm.piiexamples import made_up_examples
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -105,3 +105,9 @@ def test_query_columns_follow_from_the_spans(spark, tmp_path):
     assert first.base_sha256 == spark.range(1).select(F.sha2(F.lit(digest), 256)).first()[0]
     first, second = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert first[:4] == (1, 1, 0, 0) and first.spans == "assign:40:55" and second[:4] == (2, 0, 0, 0)
+
+
+def test_the_fingerprint_index_is_never_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("mark")).write.parquet(f"{tmp_path}/marks")
+    pairs = simhash.linked_fingerprints(spark.read.parquet(f"{tmp_path}/marks"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
