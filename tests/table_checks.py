@@ -75,3 +75,21 @@ def same_rows(spark_rows: list[tuple], duck_rows: list[tuple]) -> None:
 
 def check_against_sql(df, folder: str, sql: str) -> None:
     same_rows(rows_of(df), duck(folder, sql))
+
+
+def shuffled_rows(df):
+    """Rows that Spark writes to shuffles to collect ``df``."""
+    df.collect()
+    rows, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind != "ReusedExchangeExec":
+            if kind == "ShuffleExchangeExec":
+                rows += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return rows

@@ -9,7 +9,7 @@ import random
 import pytest
 from canopy.operators import separation, stray, surroundings
 
-from table_checks import check_against_sql, data_root
+from table_checks import check_against_sql, data_root, shuffled_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -44,6 +44,13 @@ def test_stray_positions_equal_brute_force(spark):
         assert {(r.x, r.y, r.z): r.neighbours for r in stray.stray_positions(table, radius, least).collect()} == expected
 
 
+def test_stray_positions_move_few_rows(spark):
+    rng = random.Random(6)
+    rows = [tuple(rng.uniform(0, 60) for _ in range(3)) for _ in range(3000)]
+    found = stray.stray_positions(spark.createDataFrame(rows, "x double, y double, z double"))
+    assert shuffled_rows(found) < 8 * len(rows)
+
+
 def points_table(spark, folder, rows):
     table = spark.createDataFrame(rows, "tile_id long, GpsTime double, xyz array<double>")
     table.write.parquet(f"{folder}/lidar_points.parquet")
