@@ -1,13 +1,17 @@
 """Whether the points around a place form a line, a surface or a scatter.
 
-Points are summed once per cube of space, so a dense cube is reduced inside each
-scan task.  Every cube then hands its sums to the cubes around it; coordinates
-are taken from the corner of a cube, which keeps the sums small and exact enough
-for map coordinates in the millions.
+Points travel once, to blocks of 16 x 16 x 16 cubes, with copies of those at the
+edge of a block for the blocks next to it.  There they are summed per cube, and
+every cube adds up the sums of the cubes around it.  A block holds a bounded
+number of cubes, however many points they have.  Coordinates are taken from the
+corner of a cube, which keeps the sums small and exact enough for map
+coordinates in the millions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,12 @@ SIDE = 2.0
 # Smaller shares of the widest spread are given as 0.
 SMALLEST = 1e-6
 CUBE = ["cube_x", "cube_y", "cube_z"]
+BLOCK = ["block_x", "block_y", "block_z"]
+# A block is 2 ** BLOCK_BITS cubes wide.
+BLOCK_BITS = 4
 PAIRS = ["xx", "yy", "zz", "xy", "xz", "yz"]
+SUMS = ["x", "y", "z", *PAIRS]
+AROUND = np.array([(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
 
 
 def _spreads(c: dict[str, Column]) -> tuple[Column, Column, Column]:
@@ -37,6 +46,37 @@ def _spreads(c: dict[str, Column]) -> tuple[Column, Column, Column]:
     return largest, 3 * mean - largest - smallest, smallest
 
 
+def _add_surroundings(block: pa.Table, side: float) -> pa.Table:
+    """The cubes of a block with ``n``, ``one_place`` and sums over themselves and the 26 cubes around each."""
+    width = 1 << BLOCK_BITS
+    places = np.stack([block[f"at_{c}"].to_numpy() for c in "xyz"], axis=1)
+    n = np.append(block["n"].to_numpy(), 0)
+    sums = {name: np.append(block[name].to_numpy(), 0.0) for name in SUMS}
+    # Row of each place of the block and of the margin around it; empty places have the zeros at the end.
+    row = np.full((width + 4,) * 3, len(places))
+    row[tuple((places + 2).T)] = np.arange(len(places))
+    inside = np.flatnonzero(((places >= 0) & (places < width)).all(axis=1))
+    near = row[tuple(np.moveaxis(places[inside, None] + 2 + AROUND, 2, 0))]
+    count = n[near]
+    # Seen from the cube in the middle, the coordinates in a cube one step further are larger by one side.
+    move = dict(zip("xyz", (AROUND * side).T))
+    total = {c: (sums[c][near] + count * move[c]).sum(axis=1) for c in "xyz"}
+    for a, b in PAIRS:
+        moved = sums[a + b][near] + move[a] * sums[b][near] + move[b] * sums[a][near] + count * move[a] * move[b]
+        total[a + b] = moved.sum(axis=1)
+    alone = (near < len(places)).sum(axis=1) == 1
+    kept = {name: block[name].take(inside) for name in CUBE}
+    one_place = block["one_place"].to_numpy()[inside] & alone
+    return pa.table(kept | {"n": count.sum(axis=1), "one_place": one_place} | total)
+
+
+def _blocks_around(cube: Column) -> Column:
+    """Numbers of the blocks that hold a cube or one of those beside it, along one axis."""
+    blocks = F.array(*[F.shiftright(neighbour(cube, F.lit(step)), BLOCK_BITS) for step in (-1, 1)])
+    # There is no cube beyond the largest number.
+    return F.array_distinct(F.array_compact(blocks))
+
+
 def cube_shapes(points: DataFrame, side: float = SIDE) -> DataFrame:
     """``points``, ``linearity``, ``planarity`` and ``scattering`` around every cube that holds a point.
 
@@ -44,38 +84,24 @@ def cube_shapes(points: DataFrame, side: float = SIDE) -> DataFrame:
     of ``side`` metres and the 26 around it.  The three measures sum to 1; all
     are 0 where the surroundings have a single position.
     """
-    placed = points.select("x", "y", "z", *[cell(F.col(c), side).alias(name) for c, name in zip("xyz", CUBE)])
+    cubes = {name: cell(F.col(c), side) for c, name in zip("xyz", CUBE)}
+    sent = points.select("x", "y", "z")
+    for name, cube in zip(BLOCK, cubes.values()):
+        sent = sent.withColumn(name, F.explode(_blocks_around(cube)))
+    placed = sent.repartition(*BLOCK).withColumns(cubes)
     inner = placed.select("*", *[(F.col(c) - F.col(name) * side).alias(f"in_{c}") for c, name in zip("xyz", CUBE)])
-    own = inner.groupBy(*CUBE).agg(
+    own = inner.groupBy(*BLOCK, *CUBE).agg(
         F.count(F.lit(1)).alias("n"),
+        (F.min(F.struct("x", "y", "z")) == F.max(F.struct("x", "y", "z"))).alias("one_place"),
         *[F.sum(f"in_{c}").alias(c) for c in "xyz"],
         *[F.sum(F.col(f"in_{p[0]}") * F.col(f"in_{p[1]}")).alias(p) for p in PAIRS],
-        *[f(c).alias(f"{name}_{c}") for c in "xyz" for name, f in (("low", F.min), ("high", F.max))],
     )
-    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    sent = own
-    for c in "xyz":
-        sent = sent.withColumn(f"step_{c}", F.explode(steps))
-    # Seen from a cube one step further, a coordinate is smaller by one side.
-    move = {c: -F.col(f"step_{c}") * side for c in "xyz"}
+    at = {f"at_{c}": F.col(name) - F.shiftleft(block, BLOCK_BITS) for c, name, block in zip("xyz", CUBE, BLOCK)}
+    schema = ", ".join([*[f"{name} long" for name in (*CUBE, "n")], "one_place boolean", *[f"{name} double" for name in SUMS]])
+    total = own.withColumns(at).groupBy(*BLOCK).applyInArrow(lambda block: _add_surroundings(block, side), schema)
     n = F.col("n")
-    moved = {p: F.col(p) + move[p[0]] * F.col(p[1]) + move[p[1]] * F.col(p[0]) + n * move[p[0]] * move[p[1]] for p in PAIRS}
-    moved |= {c: F.col(c) + n * move[c] for c in "xyz"}
-    near = sent.select(
-        *[neighbour(F.col(name), F.col(f"step_{c}")).alias(name) for c, name in zip("xyz", CUBE)],
-        "n",
-        ((F.col("step_x") == 0) & (F.col("step_y") == 0) & (F.col("step_z") == 0)).alias("own"),
-        *[value.alias(name) for name, value in moved.items()],
-        *[f"{end}_{c}" for c in "xyz" for end in ("low", "high")],
-    )
-    total = near.groupBy(*CUBE).agg(
-        F.max("own").alias("own"),
-        *[F.sum(name).alias(name) for name in ("n", *moved)],
-        *[f(f"{end}_{c}").alias(f"{end}_{c}") for c in "xyz" for end, f in (("low", F.min), ("high", F.max))],
-    ).where("own")
     spread = {p: F.col(p) / n - F.col(p[0]) / n * F.col(p[1]) / n for p in PAIRS}
-    one_place = (F.col("low_x") == F.col("high_x")) & (F.col("low_y") == F.col("high_y")) & (F.col("low_z") == F.col("high_z"))
-    values = total.select(*CUBE, "n", one_place.alias("one_place"), *[value.alias(p) for p, value in spread.items()])
+    values = total.select(*CUBE, "n", "one_place", *[value.alias(p) for p, value in spread.items()])
     l1, l2, l3 = _spreads({p: F.col(p) for p in PAIRS})
     values = values.select(*CUBE, "n", "one_place", l1.alias("l1"), l2.alias("l2"), l3.alias("l3"))
 

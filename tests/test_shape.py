@@ -7,7 +7,9 @@ import math
 import random
 
 import numpy as np
-from canopy.operators.shape import surface_shape
+from canopy.operators.shape import cube_shapes, surface_shape
+
+from table_checks import shuffled_rows
 
 
 def expected_shapes(points, side):
@@ -63,3 +65,11 @@ def test_wire_roof_tree_and_odd_points(spark, tmp_path):
     assert at(2.5, 1.0, 10.0).linearity > 0.99
     assert at(53, 3, 5.0).planarity > 0.7 and at(53, 3, 5.0).scattering == 0
     assert at(103, 103, 103).scattering > 0.7
+
+
+def test_points_move_few_times(spark):
+    rng = random.Random(8)
+    rows = [tuple(rng.uniform(0, 100) for _ in range(3)) for _ in range(3000)] + [(1e300, -1e300, 0.0)]
+    shapes = cube_shapes(spark.createDataFrame(rows, "x double, y double, z double"))
+    assert shuffled_rows(shapes) < 3 * len(rows)
+    assert shapes.agg({"points": "max"}).first()[0] < 20 and shapes.where("cube_x > 1000 and points = 1").count() == 1
