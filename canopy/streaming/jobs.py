@@ -1,9 +1,10 @@
 """Structured Streaming versions of the counting jobs.
 
 Each job reads a folder as a file stream (new files are picked up as they
-arrive, ``maxFilesPerTrigger`` bounds a micro-batch), keeps its running
-state in the checkpoint folder, and writes its result table from
-``foreachBatch``:
+arrive), keeps its running state in the checkpoint folder, and writes its
+result table from ``foreachBatch``.  A micro-batch is bounded by bytes, not by
+files: each one reads and writes all state partitions, so many small files are
+taken together.
 
 * aggregations run in complete mode and replace the result table on every
   batch, so replaying a batch after a restart writes the same table;
@@ -34,12 +35,16 @@ from canopy.sources import files as files_source
 from canopy.sources import tables
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+# Bytes of files that a micro-batch takes, but one file at least.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream of the rows of ``folder/<table>.parquet``, one file or a folder to which files are added."""
     schema = tables.read_table(spark, folder, table).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         # As a pattern the path may name a file as well as a folder.
         .parquet(tables.table_path(folder, f"[{table[0]}]{table[1:]}"))
     )
