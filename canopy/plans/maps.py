@@ -10,11 +10,27 @@ from canopy.functions.points import TRAINING_COLUMNS
 from canopy.operators.points import valid
 from canopy.operators.runs import SWEEP_FRACTIONS
 from canopy.operators.separation import distance_to_training, tile_extents
-from canopy.plans.model import fit_forest, labelled, predict, sampled_rows
+from canopy.plans.model import ID_COLUMNS, fit_forest, labelled, predict, sampled_rows
+from canopy.session import materialize
 from canopy.sources import files as files_source
 from canopy.sources import tables
 
 
+def nested_samples(spark: SparkSession, folder: str, fractions: tuple[float, ...]) -> list[DataFrame]:
+    """Valid train points of the file sample at each of the ``fractions``, from one read of the points.
+
+    The first files by path make every sample, so the largest one holds all others.
+    It is written once, with the smallest rank of each tile's files.
+    """
+    kept = files_source.sampled_files(tables.listing(spark, folder), max(fractions)).where("split = 'train' and tile_id is not null")
+    place = F.struct(F.min("rank").alias("rank"), F.max("n_files").alias("n_files"))
+    tiles = lookup(kept.groupBy("tile_id", "split").agg(place.alias("place")))
+    pts = tables.points(spark, folder, [*ID_COLUMNS, *TRAINING_COLUMNS]).join(tiles, "tile_id")
+    rows = materialize(valid(labelled(pts, ["place", "split", *ID_COLUMNS])), "train-sample")
+    size = F.col("place.n_files")
+    return [rows.where(F.col("place.rank") <= files_source.sample_size(size, f)).drop("place") for f in fractions]
+
+
 def class_recall_by_fraction(
     spark: SparkSession,
     folder: str,
@@ -23,14 +39,14 @@ def class_recall_by_fraction(
 ) -> DataFrame:
     """Recall per class on the whole val and test splits of forests fitted on growing file samples.
 
-    The points are read once: every forest adds its prediction to the same rows.
+    The points are read twice, for all samples and for all scores: every forest
+    adds its prediction to the same rows.
     """
     files = files_source.data_files(tables.listing(spark, folder)).where(F.col("split").isin("val", "test"))
     pts = tables.points(spark, folder, ["tile_id", *TRAINING_COLUMNS])
     scored = valid(labelled(files_source.points_in_splits(pts, files), ["split"]))
     kept, seen = scored.columns, []
-    for i, fraction in enumerate(fractions):
-        train = valid(sampled_rows(spark, folder, fraction).where(F.col("split") == "train"))
+    for i, (fraction, train) in enumerate(zip(fractions, nested_samples(spark, folder, fractions))):
         seen.append(train.groupBy("code").agg(F.count(F.lit(1)).alias("train_rows")).withColumn("sample_fraction", F.lit(fraction)))
         scored = predict(fit_forest(train, partitions=partitions), scored).select(*kept, F.col("prediction").alias(f"_p{i}"))
         kept = scored.columns

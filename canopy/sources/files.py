@@ -14,7 +14,7 @@ import os
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.plan import lookup, running_total
@@ -62,10 +62,14 @@ def ranked_files(listing: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int")).join(F.broadcast(counts), "split")
 
 
+def sample_size(n_files: Column, fraction: float) -> Column:
+    """Files that a file sample keeps of a split with ``n_files``."""
+    return F.greatest(F.lit(1), F.floor(n_files * F.lit(check_fraction(fraction))).cast("int"))
+
+
 def sampled_files(listing: DataFrame, fraction: float) -> DataFrame:
     """Data files kept by a file sample: rank <= k with k = max(1, floor(n_files * f)) per split."""
-    f = check_fraction(fraction)
-    k = F.greatest(F.lit(1), F.floor(F.col("n_files") * F.lit(f)).cast("int"))
+    k = sample_size(F.col("n_files"), fraction)
     return ranked_files(listing).withColumn("k", k).where(F.col("rank") <= F.col("k"))
 
 

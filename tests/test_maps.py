@@ -33,3 +33,11 @@ def test_recall_counts_every_valid_point_at_every_fraction(spark, small):
             assert all(n == learned.get(label, 0) for (_, label), n in part.train_rows.items())
         # A class that the forest never saw is never predicted.
         assert (part.hits[part.train_rows == 0] == 0).all()
+
+
+def test_nested_samples_hold_the_points_of_each_file_sample(spark, small):
+    fractions = (0.05, 0.3, 0.1)
+    for fraction, found in zip(fractions, maps.nested_samples(spark, small, fractions)):
+        expected = valid(model.sampled_rows(spark, small, fraction).where("split = 'train'"))
+        assert found.columns == expected.columns
+        assert found.count() and found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
