@@ -108,6 +108,16 @@ def test_small_grid_search_reports_every_pair(spark, folder):
     assert all(0 <= r.mean_accuracy <= 1 for r in rows)
 
 
+def test_fits_of_a_grid_search_take_the_partitions_their_rows_need(spark, folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(model, "fixed_layout", lambda df, partitions: seen.append(partitions) or plan.fixed_layout(df, partitions))
+    rows = model.valid(model.sampled_rows(spark, folder, 0.1).where("split = 'train'")).count()
+    for each, expected in ((rows, 1), (rows - 1, 2)):
+        monkeypatch.setattr(model, "ROWS_PER_TASK", each)
+        model.cv_grid_search(spark, folder, trees=(2,), depths=(2,), folds=2)
+        assert seen.pop() == expected
+
+
 def test_confusion_matrix_and_class_metrics_agree(spark, folder):
     matrix = model.confusion_matrix(spark, folder).collect()
     scored = model.scored_sample(spark, folder).groupBy("split").count().collect()
