@@ -44,14 +44,15 @@ def surroundings_gain(
     rows = labelled(
         files_source.points_in_splits(points, sampled.unionByName(scored)), ["split", *[axis(i).alias(c) for i, c in enumerate("xyz")]]
     )
-    rows = materialize(with_surroundings(valid(rows), located_points(spark, folder)), "surroundings")
-    train = fixed_layout(rows.where("split = 'train'").drop("x", "y", "z"), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    # The scaled height is also called z.
+    rows = with_surroundings(valid(rows), located_points(spark, folder)).drop("x", "y", "z")
+    rows = materialize(rows, "surroundings")
+    train = fixed_layout(rows.where("split = 'train'"), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         for name, extra in INPUTS.items():
-            # The scaled height is also called z.
             model = forest_pipeline(extra=extra).fit(train)
-            found = accuracy_by_split(predict(model, rows.where("split <> 'train'").drop("x", "y", "z"))).collect()
+            found = accuracy_by_split(predict(model, rows.where("split <> 'train'"))).collect()
             by_split = {r["split"]: (r["scored"], round(r["accuracy"], 4)) for r in found}
             results += [(name, split, *by_split.get(split, (0, None))) for split in ("val", "test")]
     finally:

@@ -9,6 +9,8 @@ import random
 import numpy as np
 from canopy.operators.shape import cube_shapes, surface_shape
 
+from canopy.plans import gain
+from canopy.session import materialize
 from table_checks import shuffled_rows
 
 
@@ -73,3 +75,10 @@ def test_points_move_few_times(spark):
     shapes = cube_shapes(spark.createDataFrame(rows, "x double, y double, z double"))
     assert shuffled_rows(shapes) < 3 * len(rows)
     assert shapes.agg({"points": "max"}).first()[0] < 20 and shapes.where("cube_x > 1000 and points = 1").count() == 1
+
+
+def test_surroundings_are_written_without_positions(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(gain, "materialize", lambda df, name: written.append(df.columns) or materialize(df, name))
+    gain.surroundings_gain(spark, small)
+    assert len(written) == 1 and not {"x", "y", "z"} & set(written[0])
