@@ -8,9 +8,9 @@ import random
 
 import numpy as np
 from canopy.operators.shape import cube_shapes, surface_shape
-
 from canopy.plans import gain
 from canopy.session import materialize
+
 from table_checks import shuffled_rows
 
 
