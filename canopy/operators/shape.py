surface_shape: add up the blocks of a whole Arrow batch at once

Symptom: surface_shape spent two thirds of its CPU time in Python, whatever the number of points in a block.
Evidence: 2,010,175 points fall into 23,503 blocks, half of them with 14 cubes or fewer, and every block was its own call with its own Arrow tables.
Fix: Rows stay dealt and sorted by block as before, but reach Python as a stream of batches, and all whole blocks of a batch look up their neighbours together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 443 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 105 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6091 -> 1528 s, shuffle 3.34 -> 3.34 GB, spill 0.20 -> 0.20 GB, read 1.38 -> 1.38 GB, longest task 142 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1238 -> 386 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 105 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,13 +3,16 @@
 Points travel once, to blocks of 16 x 16 x 16 cubes, with copies of those at the
 edge of a block for the blocks next to it.  There they are summed per cube, and
 every cube adds up the sums of the cubes around it.  A block holds a bounded
-number of cubes, however many points they have.  Coordinates are taken from the
+number of cubes, however many points they have.  Most blocks hold only a few, so
+those of an Arrow batch are added up together.  Coordinates are taken from the
 corner of a cube, which keeps the sums small and exact enough for map
 coordinates in the millions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,8 @@ CUBE = ["cube_x", "cube_y", "cube_z"]
 BLOCK = ["block_x", "block_y", "block_z"]
 # A block is 2 ** BLOCK_BITS cubes wide.
 BLOCK_BITS = 4
+# Cubes that look around at the same time; each takes room for the 26 around it.
+AT_ONCE = 1000
 PAIRS = ["xx", "yy", "zz", "xy", "xz", "yz"]
 SUMS = ["x", "y", "z", *PAIRS]
 AROUND = np.array([(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
@@ -46,28 +51,58 @@ def _spreads(c: dict[str, Column]) -> tuple[Column, Column, Column]:
     return largest, 3 * mean - largest - smallest, smallest
 
 
-def _add_surroundings(block: pa.Table, side: float) -> pa.Table:
-    """The cubes of a block with ``n``, ``one_place`` and sums over themselves and the 26 cubes around each."""
+def _block_numbers(rows: pa.Table) -> np.ndarray:
+    """Number of every row's block, counted in order from 0, for rows sorted by block."""
+    starts = np.zeros(len(rows), dtype=np.int64)
+    for name in BLOCK:
+        at = rows[name].to_numpy()
+        starts[1:] |= at[1:] != at[:-1]
+    return starts.cumsum()
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by block, in tables of whole blocks: the last block of a batch may go on in the next one."""
+    rest = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch])
+        number = _block_numbers(rows)
+        complete = np.count_nonzero(number < number.max(initial=0))
+        if complete:
+            yield rows.slice(0, complete)
+        rest = rows.slice(complete).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _add_surroundings(blocks: pa.Table, side: float) -> Iterator[pa.RecordBatch]:
+    """The cubes of whole blocks with ``n``, ``one_place`` and sums over themselves and the 26 cubes around each.
+
+    Rows are sorted by block and cube.
+    """
     width = 1 << BLOCK_BITS
-    places = np.stack([block[f"at_{c}"].to_numpy() for c in "xyz"], axis=1)
-    n = np.append(block["n"].to_numpy(), 0)
-    sums = {name: np.append(block[name].to_numpy(), 0.0) for name in SUMS}
-    # Row of each place of the block and of the margin around it; empty places have the zeros at the end.
-    row = np.full((width + 4,) * 3, len(places))
-    row[tuple((places + 2).T)] = np.arange(len(places))
-    inside = np.flatnonzero(((places >= 0) & (places < width)).all(axis=1))
-    near = row[tuple(np.moveaxis(places[inside, None] + 2 + AROUND, 2, 0))]
-    count = n[near]
+    places = np.stack([blocks[c].to_numpy() - (blocks[b].to_numpy() << BLOCK_BITS) for c, b in zip(CUBE, BLOCK)], axis=1)
+    # Places are numbered in the order of the rows: those of a block and its margin, then those of the next block.
+    steps = (width + 2) ** np.array([2, 1, 0])
+    number = _block_numbers(blocks) * (width + 2) ** 3 + (places + 1) @ steps
+    n = np.append(blocks["n"].to_numpy(), 0)
+    sums = {name: np.append(blocks[name].to_numpy(), 0.0) for name in SUMS}
     # Seen from the cube in the middle, the coordinates in a cube one step further are larger by one side.
     move = dict(zip("xyz", (AROUND * side).T))
-    total = {c: (sums[c][near] + count * move[c]).sum(axis=1) for c in "xyz"}
-    for a, b in PAIRS:
-        moved = sums[a + b][near] + move[a] * sums[b][near] + move[b] * sums[a][near] + count * move[a] * move[b]
-        total[a + b] = moved.sum(axis=1)
-    alone = (near < len(places)).sum(axis=1) == 1
-    kept = {name: block[name].take(inside) for name in CUBE}
-    one_place = block["one_place"].to_numpy()[inside] & alone
-    return pa.table(kept | {"n": count.sum(axis=1), "one_place": one_place} | total)
+    inside = np.flatnonzero(((places >= 0) & (places < width)).all(axis=1))
+    for cubes in np.split(inside, range(AT_ONCE, len(inside), AT_ONCE)):
+        wanted = number[cubes, None] + AROUND @ steps
+        near = np.searchsorted(number, wanted)
+        # Empty places have the zeros at the end.
+        near[number.take(near, mode="clip") != wanted] = len(number)
+        count = n[near]
+        total = {c: (sums[c][near] + count * move[c]).sum(axis=1) for c in "xyz"}
+        for a, b in PAIRS:
+            moved = sums[a + b][near] + move[a] * sums[b][near] + move[b] * sums[a][near] + count * move[a] * move[b]
+            total[a + b] = moved.sum(axis=1)
+        alone = (near < len(number)).sum(axis=1) == 1
+        kept = {name: blocks[name].to_numpy()[cubes] for name in CUBE}
+        one_place = blocks["one_place"].to_numpy()[cubes] & alone
+        yield pa.RecordBatch.from_pydict(kept | {"n": count.sum(axis=1), "one_place": one_place} | total)
 
 
 def _blocks_around(cube: Column) -> Column:
@@ -96,9 +131,14 @@ def cube_shapes(points: DataFrame, side: float = SIDE) -> DataFrame:
         *[F.sum(f"in_{c}").alias(c) for c in "xyz"],
         *[F.sum(F.col(f"in_{p[0]}") * F.col(f"in_{p[1]}")).alias(p) for p in PAIRS],
     )
-    at = {f"at_{c}": F.col(name) - F.shiftleft(block, BLOCK_BITS) for c, name, block in zip("xyz", CUBE, BLOCK)}
     schema = ", ".join([*[f"{name} long" for name in (*CUBE, "n")], "one_place boolean", *[f"{name} double" for name in SUMS]])
-    total = own.withColumns(at).groupBy(*BLOCK).applyInArrow(lambda block: _add_surroundings(block, side), schema)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches):
+            yield from _add_surroundings(blocks, side)
+
+    # The rows lie and are sorted like this already, so Spark adds neither a shuffle nor a sort.
+    total = own.repartition(*BLOCK).sortWithinPartitions(*BLOCK, *CUBE).mapInArrow(add_up, schema)
     n = F.col("n")
     spread = {p: F.col(p) / n - F.col(p[0]) / n * F.col(p[1]) / n for p in PAIRS}
     values = total.select(*CUBE, "n", "one_place", *[value.alias(p) for p, value in spread.items()])

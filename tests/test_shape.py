@@ -77,6 +77,36 @@ def test_points_move_few_times(spark):
     assert shapes.agg({"points": "max"}).first()[0] < 20 and shapes.where("cube_x > 1000 and points = 1").count() == 1
 
 
+def test_blocks_are_added_up_many_at_a_time(spark):
+    rng = random.Random(9)
+    # One point per block, far from any other.
+    points = [(1000.0 * i + rng.random(), rng.random(), rng.random()) for i in range(500)]
+    shapes = cube_shapes(spark.createDataFrame(points, "x double, y double, z double"))
+    plan = shapes._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+    assert plan.count("Exchange ") == 1 and plan.count("- Sort ") == 1
+    assert [tuple(r)[3:] for r in shapes.collect()] == [(1, 0.0, 0.0, 0.0)] * len(points)
+
+
+def test_blocks_may_go_on_in_the_next_batch(spark, tmp_path):
+    rng = random.Random(10)
+    points = [tuple(rng.uniform(-40, 40) for _ in range(3)) for _ in range(1500)]
+    # Repeated points, also as the only ones around.
+    points += points[:50] + [(500.0, 500.0, 500.0)] * 2
+    table = spark.createDataFrame([(list(p),) for p in points], "xyz array<double>")
+    table.write.parquet(f"{tmp_path}/some/lidar_points.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/none/lidar_points.parquet")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    try:
+        for rows in (1, 7, 10_000):
+            spark.conf.set(size, rows)
+            compare(spark, f"{tmp_path}/some", points, 2.0)
+            compare(spark, f"{tmp_path}/none", [], 2.0)
+    finally:
+        spark.conf.set(size, usual)
+
+
 def test_surroundings_are_written_without_positions(spark, small, monkeypatch):
     written = []
     monkeypatch.setattr(gain, "materialize", lambda df, name: written.append(df.columns) or materialize(df, name))
