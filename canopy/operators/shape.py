surface_shape: let Spark compile the search for a point's blocks

Symptom: surface_shape spent nearly half of its remaining CPU time on dealing points to blocks, before anything is added up.
Evidence: The blocks beside a cube were an array with its nulls filtered by a lambda function, which Spark interprets row by row, three times for every point.
Fix: The first and the last block are worked out without nulls and listed with sequence, which is part of the generated code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 443 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 105 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6091 -> 1528 s, shuffle 3.34 -> 3.34 GB, spill 0.20 -> 0.20 GB, read 1.38 -> 1.38 GB, longest task 142 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1238 -> 386 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 105 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -107,9 +107,9 @@ def _add_surroundings(blocks: pa.Table, side: float) -> Iterator[pa.RecordBatch]
 
 def _blocks_around(cube: Column) -> Column:
     """Numbers of the blocks that hold a cube or one of those beside it, along one axis."""
-    blocks = F.array(*[F.shiftright(neighbour(cube, F.lit(step)), BLOCK_BITS) for step in (-1, 1)])
     # There is no cube beyond the largest number.
-    return F.array_distinct(F.array_compact(blocks))
+    first, last = [F.shiftright(F.coalesce(neighbour(cube, F.lit(step)), cube), BLOCK_BITS) for step in (-1, 1)]
+    return F.sequence(first, last)
 
 
 def cube_shapes(points: DataFrame, side: float = SIDE) -> DataFrame:

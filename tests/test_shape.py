@@ -5,9 +5,12 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 
 import numpy as np
-from canopy.operators.shape import cube_shapes, surface_shape
+from pyspark.sql import functions as F
+
+from canopy.operators.shape import _blocks_around, cube_shapes, surface_shape
 from canopy.plans import gain
 from canopy.session import materialize
 
@@ -88,6 +91,20 @@ def test_blocks_are_added_up_many_at_a_time(spark):
     assert [tuple(r)[3:] for r in shapes.collect()] == [(1, 0.0, 0.0, 0.0)] * len(points)
 
 
+def test_blocks_of_a_cube_and_those_beside_it(spark):
+    last = 2**63 - 1
+    expected = {0: [-1, 0], 1: [0], 14: [0], 15: [0, 1], 16: [0, 1], -1: [-1, 0], last: [last >> 4], -last - 1: [(-last - 1) >> 4]}
+    cubes = spark.createDataFrame([(c,) for c in [*expected, None]], "cube long")
+    found = cubes.select("cube", F.explode(_blocks_around(F.col("cube"))).alias("block"))
+    blocks = {}
+    for cube, block in found.collect():
+        blocks.setdefault(cube, []).append(block)
+    assert blocks == expected
+    # Every point goes through this, so Spark has to compile it.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate explode", plan), plan
+
+
 def test_blocks_may_go_on_in_the_next_batch(spark, tmp_path):
     rng = random.Random(10)
     points = [tuple(rng.uniform(-40, 40) for _ in range(3)) for _ in range(1500)]
